@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Settings a job needs to be correct. Window bounds and ISO-8601 text are defined
 # in UTC, so the session time zone is pinned before any plan is built.
 REQUIRED_CONF = {
@@ -24,16 +27,42 @@ ADVISED_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs depend on and return the session."""
+    """Pin the settings the jobs depend on, ship the package to executors, and
+    return the session."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     for key, value in ADVISED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickwork`` importable in executor Python workers.
+
+    Executors unpickle the functions passed to ``mapInArrow`` and
+    ``applyInArrow`` by module name, so the package travels with the job as a
+    zip added with ``addPyFile`` (once per application). Deployments that
+    install the package on every node or pass it with ``--py-files`` can skip
+    this by setting ``tickwork.ship=false``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or spark.conf.get("tickwork.ship", "true") == "false":
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tickwork-pkg-"), "tickwork.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

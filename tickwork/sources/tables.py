@@ -66,6 +66,16 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return reader.load(table_path(folder, name, fmt))
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path to open a Parquet table of ``folder`` as a file stream.
+
+    A file stream source lists a directory or a glob; the one-character class
+    makes the glob match exactly ``<name>.parquet``, whether that is a single
+    file or a directory of files.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table_stream(
     spark: SparkSession,
     path: str,
