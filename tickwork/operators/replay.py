@@ -107,16 +107,21 @@ def _accepts(start: Column, clock: Column, duration: int, cutoff: int) -> Column
     return clock.isNull() | (F.unix_micros(start) + horizon > F.unix_micros(clock))
 
 
-def lagged_clocks(commits: DataFrame) -> DataFrame:
+def lagged_clocks(commits: DataFrame, before_first: Column | None = None) -> DataFrame:
     """``batch_id, clock`` where clock is the clock of the commit just before.
 
     This is how an engine's built-in watermark behaves: it is computed at the end
-    of a micro-batch and first applied to the one after next.
+    of a micro-batch and first applied to the one after next. ``before_first``
+    is the clock of the commit preceding the first one here (carried in by a
+    streaming job); without it the first commit has no clock.
     """
     ids = commits.select("batch_id")
     prev = prefix_scan(ids, "batch_id", {"prev_batch": ("max", "batch_id")}, inclusive=False)
     earlier = commits.select(F.col("batch_id").alias("prev_batch"), F.col("clock").alias("lagged"))
-    return prev.join(earlier, "prev_batch", "left").select("batch_id", F.col("lagged").alias("clock"))
+    lagged = F.col("lagged")
+    if before_first is not None:
+        lagged = F.when(F.col("prev_batch").isNull(), before_first).otherwise(lagged)
+    return prev.join(earlier, "prev_batch", "left").select("batch_id", lagged.alias("clock"))
 
 
 @dataclass
@@ -124,6 +129,7 @@ class Replay:
     """Lazily planned results of replaying ticks through the aggregator."""
 
     commits: DataFrame
+    clocks: DataFrame
     accepted: DataFrame
     running: DataFrame
     purges: DataFrame
@@ -166,16 +172,25 @@ def replay(
     prior: DataFrame | None = None,
     start_clock: Column | None = None,
     lagged: bool = False,
+    prior_lagged_clock: Column | None = None,
+    has_prior_commit: bool = False,
 ) -> Replay:
     """Replay ``deltas`` (from :func:`tick_deltas`) commit by commit.
 
     ``prior`` holds windows still live from earlier input (``symbol, start,
     sum, count``) and ``start_clock`` the clock after it; both come from a
     streaming job's state. ``lagged`` judges each commit against the clock of
-    the commit before it and emits no purges.
+    the commit before it and emits no purges; with ``has_prior_commit``, the
+    first commit here is judged against ``prior_lagged_clock``.
     """
     commits = commit_table(deltas, cutoff, extra_commit, start_clock)
-    clocks = lagged_clocks(commits) if lagged else commits.select("batch_id", "clock")
+    if lagged:
+        before_first = None
+        if has_prior_commit:
+            before_first = prior_lagged_clock if prior_lagged_clock is not None else F.lit(None).cast("timestamp")
+        clocks = lagged_clocks(commits, before_first)
+    else:
+        clocks = commits.select("batch_id", "clock")
     accepted = (
         deltas.where(F.col("start").isNotNull())
         .join(clocks, "batch_id")
@@ -223,7 +238,7 @@ def replay(
         )
         purges = next_at_or_after(running.select("end"), thresholds, "end", "purge_batch")
         running = running.join(purges, "end", "left")
-    return Replay(commits, accepted, running, purges, duration, cutoff)
+    return Replay(commits, clocks, accepted, running, purges, duration, cutoff)
 
 
 def replay_ticks(ticks: DataFrame, cutoff: int = CUTOFF_SECONDS, duration: int = WINDOW_SECONDS, **kw) -> Replay:
@@ -232,7 +247,10 @@ def replay_ticks(ticks: DataFrame, cutoff: int = CUTOFF_SECONDS, duration: int =
 
 
 def dropped_ticks(ticks: DataFrame, commits: DataFrame, cutoff: int = CUTOFF_SECONDS, duration: int = WINDOW_SECONDS) -> DataFrame:
-    """Tick rows ignored as too late, each as often as it occurs, with window end and clock."""
+    """Tick rows ignored as too late, each as often as it occurs, with window end and clock.
+
+    ``commits`` has ``batch_id, clock``: the clock each commit is judged by.
+    """
     start = window_start("timestamp", duration)
     return (
         ticks.where(F.col("timestamp").isNotNull())
