@@ -45,6 +45,7 @@ from pyspark.sql import functions as F
 
 from tickwork.functions.time import MICROS_PER_SECOND, shift, window_start
 from tickwork.operators.scans import next_at_or_after, prefix_scan
+from tickwork.session import shared_dir
 
 CUTOFF_SECONDS = 10
 WINDOW_SECONDS = 1
@@ -145,16 +146,24 @@ class Replay:
 
     @property
     def changelog(self) -> DataFrame:
-        """Additions, retractions and purges: ``..., batch_id, diff``."""
+        """Additions, retractions and purges: ``..., batch_id, diff``.
+
+        Each running total is added in its own commit and retracted at the next
+        update of its window or at the purge; one pass emits both rows.
+        """
         cols = ["symbol", "start", "end", "sum", "count"]
-        plus = self.running.where(~F.col("_prior")).select(
-            *cols, "batch_id", F.lit(1).alias("diff")
-        )
         retracted_in = F.coalesce("next_batch", "purge_batch")
-        minus = self.running.where(retracted_in.isNotNull()).select(
-            *cols, retracted_in.alias("batch_id"), F.lit(-1).alias("diff")
+        change = F.explode(
+            F.array(
+                F.struct(F.col("batch_id").alias("b"), F.lit(1).alias("diff"), (~F.col("_prior")).alias("emit")),
+                F.struct(retracted_in.alias("b"), F.lit(-1).alias("diff"), retracted_in.isNotNull().alias("emit")),
+            )
+        )
+        return (
+            self.running.select(*cols, change.alias("c"))
+            .where(F.col("c.emit"))
+            .select(*cols, F.col("c.b").alias("batch_id"), F.col("c.diff").alias("diff"))
         )
-        return plus.unionByName(minus)
 
     @property
     def windows(self) -> DataFrame:
@@ -183,7 +192,9 @@ def replay(
     the commit before it and emits no purges; with ``has_prior_commit``, the
     first commit here is judged against ``prior_lagged_clock``.
     """
-    commits = commit_table(deltas, cutoff, extra_commit, start_clock)
+    spark = deltas.sparkSession
+    deltas = materialize(deltas)
+    commits = materialize(commit_table(deltas, cutoff, extra_commit, start_clock))
     if lagged:
         before_first = None
         if has_prior_commit:
@@ -210,6 +221,18 @@ def replay(
             )
         )
 
+    if lagged:
+        purges = spark.createDataFrame([], "end timestamp, purge_batch bigint")
+    else:
+        # One row per distinct window end: the first commit whose clock passes it.
+        thresholds = (
+            commits.where(F.col("cutoff").isNotNull())
+            .groupBy(F.col("cutoff").alias("end"))
+            .agg(F.min("batch_id").alias("purge_batch"))
+        )
+        ends = rows.select(shift("start", duration).alias("end"))
+        purges = materialize(next_at_or_after(ends, thresholds, "end", "purge_batch"))
+
     by_window = Window.partitionBy("symbol", "start").orderBy("batch_id")
     so_far = by_window.rowsBetween(Window.unboundedPreceding, 0)
     first_batch = F.min(F.when(~F.col("_prior"), F.col("batch_id"))).over(
@@ -226,21 +249,21 @@ def replay(
         F.lead("batch_id").over(by_window).alias("next_batch"),
         first_batch.alias("first_batch"),
     )
-
-    if lagged:
-        purges = running.sparkSession.createDataFrame([], "end timestamp, purge_batch bigint")
-        running = running.withColumn("purge_batch", F.lit(None).cast("bigint"))
-    else:
-        thresholds = (
-            commits.where(F.col("cutoff").isNotNull())
-            .groupBy(F.col("cutoff").alias("end"))
-            .agg(F.min("batch_id").alias("purge_batch"))
-        )
-        purges = next_at_or_after(running.select("end"), thresholds, "end", "purge_batch")
-        running = running.join(purges, "end", "left")
+    running = materialize(running.join(purges, "end", "left"))
     return Replay(commits, clocks, accepted, running, purges, duration, cutoff)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise recompute an intermediate for each of its
+    consumers; the checkpoint is reliable storage, so a lost executor does not
+    force a recomputation from the raw ticks.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def replay_ticks(ticks: DataFrame, cutoff: int = CUTOFF_SECONDS, duration: int = WINDOW_SECONDS, **kw) -> Replay:
     """Replay a landed tick table (``symbol, timestamp, price, batch_id``)."""
     return replay(tick_deltas(ticks, duration), cutoff, duration, **kw)
