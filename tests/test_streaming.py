@@ -89,21 +89,24 @@ def test_update_mode_over_micro_batches(spark, tmp_path):
     assert ok, why
 
 
-class _FileClient:
-    """Stands in for a pub/sub client: appends each published payload to a file."""
+def _file_client_factory(path):
+    """A stand-in for a pub/sub client that appends each published payload to a file.
 
-    def __init__(self, path):
-        self.path = path
+    The class is local so it is shipped to executors by value.
+    """
 
-    def publish(self, channel, message):
-        with open(self.path, "ab") as fh:
-            fh.write(len(message).to_bytes(4, "big") + message)
+    class FileClient:
+        def publish(self, channel, message):
+            with open(path, "ab") as fh:
+                fh.write(len(message).to_bytes(4, "big") + message)
+
+    return FileClient
 
 
 def test_kafka_aggregator_equals_historical_replay_and_publishes(spark, tmp_path):
     folder = data_dir("sf0.001")
     sent = str(tmp_path / "sent.bin")
-    published = streams.kafka_tick_aggregator(spark, folder, publish=pubsub_publisher(lambda: _FileClient(sent)))
+    published = streams.kafka_tick_aggregator(spark, folder, publish=pubsub_publisher(_file_client_factory(sent)))
     got = published.toPandas()
     want = batch_jobs.historical_replay(spark, folder).toPandas()
     ok, why = frames_match(got.drop(columns=["value"]), want.drop(columns=["value"]))

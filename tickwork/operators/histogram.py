@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.operators.ranks import value_ranks, values_at
+from tickwork.session import materialize
 
 AUTO_SCHEMA = "bin int, lo double, hi double, count bigint"
 FIXED_SCHEMA = "bin_start double, bin_end double, count bigint"
@@ -69,7 +70,7 @@ def auto_histogram(values: DataFrame, value: str) -> DataFrame:
     ``min + i * (range / k)``. Empty bins are listed; no values give no rows.
     """
     spark: SparkSession = values.sparkSession
-    vals = finite(values, value)
+    vals = materialize(finite(values, value))
     s = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n, lo, hi = s["n"], s["lo"], s["hi"]
     if n == 0:
@@ -106,7 +107,9 @@ def fixed_width_histogram(values: DataFrame, value: str, width: float = 100.0) -
     """Bins ``[i * width, (i + 1) * width)`` from the lowest occupied to the highest."""
     spark: SparkSession = values.sparkSession
     vals = finite(values, value)
-    counts = vals.groupBy(F.floor(F.col("v") / F.lit(width)).alias("i")).agg(F.count(F.lit(1)).alias("count"))
+    counts = materialize(
+        vals.groupBy(F.floor(F.col("v") / F.lit(width)).alias("i")).agg(F.count(F.lit(1)).alias("count"))
+    )
     s = counts.agg(F.min("i").alias("a"), F.max("i").alias("b")).first()
     if s["a"] is None:
         return spark.createDataFrame([], FIXED_SCHEMA)

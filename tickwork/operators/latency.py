@@ -35,10 +35,11 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowNonNumericNumbers": "true",
 }
-# A text field whose value is neither a JSON string nor null.
-_TEXT_NOT_STRING = r'"(symbol|window_end)"\s*:\s*(?!null\b)[^"\s]'
-# A number field whose value is a JSON string.
-_NUMBER_QUOTED = r'"(delay|sum|count)"\s*:\s*"'
+# A text field whose value is neither a JSON string nor null, or a number field
+# whose value is a JSON string: what Spark's reader would coerce instead of reject.
+_WRONG_TYPE = r'"(symbol|window_end)"\s*:\s*(?!null\b)[^"\s]|"(delay|sum|count)"\s*:\s*"'
+# One JSON object and nothing after it (Spark's reader ignores trailing text).
+_OBJECT = r"^\s*\{.*\}\s*$"
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -50,17 +51,14 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     absent keys give null.
     """
     text = F.col(line)
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
     df = lines.withColumn("_p", parsed)
     blank = text.isNull() | text.rlike(r"^\s*$")
     valid = (
         F.col("_p").isNotNull()
         & F.col("_p._corrupt").isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & ~text.rlike(_TEXT_NOT_STRING)
-        & ~text.rlike(_NUMBER_QUOTED)
+        & text.rlike(_OBJECT)
+        & ~text.rlike(_WRONG_TYPE)
     )
     kind = F.when(blank, F.lit("blank")).when(valid, F.lit("record")).otherwise(F.lit("reject"))
     df = df.withColumn("kind", kind)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwork.session import materialize
+
 
 def value_ranks(values: DataFrame, groups: list[str], value: str, blocks: int | None = None) -> DataFrame:
     """``groups, value, lo, hi, n``: each distinct non-null value with the 0-based ranks
@@ -23,13 +25,11 @@ def value_ranks(values: DataFrame, groups: list[str], value: str, blocks: int |
     spark = values.sparkSession
     if blocks is None:
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    weights = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .repartitionByRange(blocks, *groups, value)
-        .withColumn("_blk", F.spark_partition_id())
-    )
+    # Distinct values with their weights, computed once: the range partitioner
+    # samples its input in a job of its own before the exchange runs.
+    present = values.where(F.col(value).isNotNull())
+    distinct = materialize(present.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
+    weights = distinct.repartitionByRange(blocks, *groups, value).withColumn("_blk", F.spark_partition_id())
     in_block = Window.partitionBy(*groups, "_blk")
     running = in_block.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     scanned = weights.select(

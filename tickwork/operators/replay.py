@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from tickwork.functions.time import MICROS_PER_SECOND, shift, window_start
 from tickwork.operators.scans import next_at_or_after, prefix_scan
-from tickwork.session import shared_dir
+from tickwork.session import materialize
 
 CUTOFF_SECONDS = 10
 WINDOW_SECONDS = 1
@@ -253,17 +253,6 @@ def replay(
     return Replay(commits, clocks, accepted, running, purges, duration, cutoff)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used where a plan would otherwise recompute an intermediate for each of its
-    consumers; the checkpoint is reliable storage, so a lost executor does not
-    force a recomputation from the raw ticks.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def replay_ticks(ticks: DataFrame, cutoff: int = CUTOFF_SECONDS, duration: int = WINDOW_SECONDS, **kw) -> Replay:
     """Replay a landed tick table (``symbol, timestamp, price, batch_id``)."""
     return replay(tick_deltas(ticks, duration), cutoff, duration, **kw)

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -63,6 +64,23 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise recompute an intermediate for each of its
+    consumers (or for each job an operator triggers); the checkpoint is reliable
+    storage, so a lost executor does not force a recomputation from the input.
+    """
+    shared_dir(df.sparkSession)
+    # Writing a checkpoint runs its input again unless it is cached, so the
+    # input is held for the two jobs (count, write) and released after.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
