@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from tickwork.session import materialize
 
 
-def value_ranks(values: DataFrame, groups: list[str], value: str, blocks: int | None = None) -> DataFrame:
+def value_ranks(
+    values: DataFrame, groups: list[str], value: str, blocks: int | None = None, per_block: int = 2_000_000
+) -> DataFrame:
     """``groups, value, lo, hi, n``: each distinct non-null value with the 0-based ranks
-    it covers in its group's sorted order and the group's value count ``n``."""
-    spark = values.sparkSession
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    it covers in its group's sorted order and the group's value count ``n``.
+
+    Without ``blocks``, the distinct values are split into blocks of about
+    ``per_block`` values each, so a task's sort stays bounded as data grows.
+    """
     # Distinct values with their weights, computed once: the range partitioner
     # samples its input in a job of its own before the exchange runs.
     present = values.where(F.col(value).isNotNull())
     distinct = materialize(present.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
+    if blocks is None:
+        blocks = max(1, -(-distinct.count() // per_block))
     weights = distinct.repartitionByRange(blocks, *groups, value).withColumn("_blk", F.spark_partition_id())
     in_block = Window.partitionBy(*groups, "_blk")
     running = in_block.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)

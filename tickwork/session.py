@@ -7,7 +7,6 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
@@ -65,20 +64,18 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a table in the shared folder and read it back.
 
     Used where a plan would otherwise recompute an intermediate for each of its
-    consumers (or for each job an operator triggers); the checkpoint is reliable
-    storage, so a lost executor does not force a recomputation from the input.
+    consumers (or for each job an operator triggers). The table lives on the
+    cluster's shared storage, so a lost executor does not force a recomputation
+    from the input; the write goes through adaptive execution, which sizes its
+    files to the data, and readers get Parquet column pruning and statistics.
     """
-    shared_dir(df.sparkSession)
-    # Writing a checkpoint runs its input again unless it is cached, so the
-    # input is held for the two jobs (count, write) and released after.
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'intermediate')}/table"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def shared_dir(spark: SparkSession) -> str:
