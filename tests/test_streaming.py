@@ -134,3 +134,56 @@ def test_consumers(spark):
     decoded = batch_jobs.decode_aggregate_messages(spark, folder)
     assert recs.count() == decoded.count()
     assert recs.where(F.col("window_end").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\+00:00$")).count() == recs.count()
+
+
+def test_builtin_watermark_matches_update_mode_one_commit_per_batch(spark, tmp_path):
+    from test_replay import FIXTURE, ORIGIN
+    import datetime as dt
+
+    from tickwork.streaming.aggregator import watermark_updates
+
+    src = tmp_path / "in"
+    src.mkdir()
+    for b in sorted({r[0] for r in FIXTURE}):
+        rows = [r for r in FIXTURE if r[0] == b]
+        t = pa.table(
+            {
+                "symbol": [s for _, s, _, _ in rows],
+                "timestamp": pa.array([ORIGIN + dt.timedelta(seconds=x) for _, _, x, _ in rows], pa.timestamp("us", tz="UTC")),
+                "price": [p for _, _, _, p in rows],
+                "batch_id": pa.array([b] * len(rows), pa.int64()),
+            }
+        )
+        path = src / f"part-{b:03d}.parquet"
+        pq.write_table(t, path)
+        stamp = time.time() - 1000 + b * 10
+        os.utime(path, (stamp, stamp))
+    stream = read_table_stream(spark, str(src), "ticks", max_files_per_trigger=1)
+    query = (
+        watermark_updates(stream)
+        .writeStream.outputMode("update")
+        .format("memory")
+        .queryName("watermark_updates_fixture")
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = sorted((r.symbol, r.start, r["count"]) for r in spark.sql("SELECT * FROM watermark_updates_fixture").collect())
+    assert (("a", ORIGIN, 4) in got) and (("b", ORIGIN + dt.timedelta(seconds=1), 2) in got)
+
+
+def test_latency_log_round_trip(spark, tmp_path):
+    from tickwork.session import run_dir
+    from tickwork.sources.ndjson import latency_records_from_files
+    from tickwork.sources.tables import stream_path
+    from tickwork.streaming.consumers import LatencyConsumer
+
+    folder = data_dir("odd")
+    job = LatencyConsumer(spark, run_dir(spark, "latency_round_trip"))
+    messages = read_table_stream(spark, stream_path(folder, "aggregate_messages"), "aggregate_messages")
+    job.start(messages).awaitTermination()
+    written = job.records().select("symbol", "delay", "window_end", "sum", "count").toPandas()
+    back = latency_records_from_files(spark, job.tables.path("log"), "kafka")
+    ok, why = frames_match(back.select("symbol", "delay", "window_end", "sum", "count").toPandas(), written)
+    assert ok, why
