@@ -231,7 +231,7 @@ def replay(
             .agg(F.min("batch_id").alias("purge_batch"))
         )
         ends = rows.select(shift("start", duration).alias("end"))
-        purges = materialize(next_at_or_after(ends, thresholds, "end", "purge_batch"))
+        purges = next_at_or_after(ends, thresholds, "end", "purge_batch")
 
     by_window = Window.partitionBy("symbol", "start").orderBy("batch_id")
     so_far = by_window.rowsBetween(Window.unboundedPreceding, 0)

@@ -8,6 +8,7 @@ the checkpoint never applies a micro-batch twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,9 +72,28 @@ class AggregateUpsert(_Consumer):
     then the latest receipt, then the larger sum, and counts the distinct
     delivery positions seen for the window. Positions already merged are kept in
     a ``seen`` table and skipped when redelivered.
+
+    Each epoch writes only the windows it touched, partitioned by window date;
+    the table is the newest version of each window. Merging reads the earlier
+    versions of the touched windows only, pruned to the dates they fall on.
     """
 
     name = "aggregate_upsert"
+    _KEY = ["symbol", "start"]
+
+    def _versions(self, dates=None) -> DataFrame | None:
+        got = self.tables.committed("windows")
+        if got is None:
+            return None
+        if dates is not None:
+            got = got.where(F.col("date").isin(dates) | F.col("date").isNull())
+        return got
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("symbol", "start").agg(
+            F.max_by(F.struct("end", "sum", "count", "received_at", "updates", "date"), "epoch").alias("v")
+        ).select("symbol", "start", "v.*")
 
     def apply(self, rows: DataFrame, epoch: int, attempt: str) -> int:
         fresh = _first_deliveries(rows)
@@ -83,32 +103,35 @@ class AggregateUpsert(_Consumer):
         fresh = fresh.persist()
         try:
             self.tables.write("seen", fresh.select(*DELIVERY_KEY), epoch, attempt)
-            last = self.tables.last_commit(epoch)
-            current = None if last is None else self.tables.committed("windows", last["epoch"])
             incoming = fresh.select(
                 "symbol", "start", "end", "sum", "count", F.col("first_received_at").alias("received_at"),
-                F.lit(1).cast("bigint").alias("updates"),
+                F.lit(1).cast("bigint").alias("updates"), F.to_date("start").alias("date"),
             )
-            if current is not None:
-                incoming = incoming.unionByName(current.drop("epoch", "attempt"))
+            dates = [r["date"] for r in incoming.select("date").distinct().collect()]
+            earlier = self._versions(dates)
+            if earlier is not None:
+                touched = incoming.select(*self._KEY).distinct()
+                before = self._newest(earlier.join(touched, self._KEY, "left_semi"))
+                incoming = incoming.unionByName(before)
             rank = F.struct("count", "received_at", "sum")
             merged = incoming.groupBy("symbol", "start").agg(
-                F.max_by(F.struct("end", "sum", "count", "received_at"), rank).alias("b"),
+                F.max_by(F.struct("end", "sum", "count", "received_at", "date"), rank).alias("b"),
                 F.sum("updates").alias("updates"),
-            ).select("symbol", "start", "b.end", "b.sum", "b.count", "b.received_at", "updates")
-            self.tables.write("windows", merged, epoch, attempt)
+            ).select("symbol", "start", "b.end", "b.sum", "b.count", "b.received_at", "updates", "b.date")
+            self.tables.write("windows", merged, epoch, attempt, partition_by=["date"])
             return 0
         finally:
             fresh.unpersist()
 
     def table(self) -> DataFrame:
-        last = self.tables.last_commit()
-        got = None if last is None else self.tables.committed("windows", last["epoch"])
-        if got is None:
+        versions = self._versions()
+        if versions is None:
             return self.spark.createDataFrame(
                 [], "symbol string, start timestamp, end timestamp, sum double, count double, updates bigint"
             )
-        return got.select("symbol", "start", "end", "sum", "count", F.col("updates").cast("bigint"))
+        return self._newest(versions).select(
+            "symbol", "start", "end", "sum", "count", F.col("updates").cast("bigint")
+        )
 
 
 class AggregatePersistence(_Consumer):
@@ -132,11 +155,13 @@ class AggregatePersistence(_Consumer):
             dates = [r["date"] for r in fresh.select("date").distinct().collect()]
             try:
                 have = self.spark.read.parquet(self.lake)
+            except AnalysisException:
+                have = None
+            fresh_new = fresh
+            if have is not None:
                 if dates:
                     have = have.where(F.col("date").isin(dates) | F.col("date").isNull())
                 fresh_new = fresh.join(have.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
-            except Exception:
-                fresh_new = fresh
             out = fresh_new.select(
                 *DELIVERY_KEY, "first_received_at", "symbol", "start", "end", "sum", "count", "date"
             )
