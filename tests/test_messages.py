@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -232,3 +233,40 @@ def test_profiles_run(spark):
     agg = {r.column: r for r in jobs.aggregate_table_profile(spark, folder).collect()}
     assert set(agg) == {"symbol", "start", "end", "sum", "count"}
     assert agg["count"].min is not None and agg["symbol"].mean is None
+
+
+def test_pubsub_frames_match_bruteforce(spark):
+    folder = data_dir("odd")
+    frames = pq.read_table(f"{folder}/pubsub_frames.parquet").to_pylist()
+    rows, rejects = [], []
+    for f in frames:
+        if f["kind"] != "message":
+            continue
+        got = bf.decode_tick_payload(f["data"])
+        if isinstance(got, str):
+            rejects.append(f["frame_id"])
+            continue
+        rec = f["received_at"].replace(tzinfo=None)
+        for i, (s, us, p) in enumerate(got):
+            rows.append((f["frame_id"], i, rec, s, bf.micros_to_datetime(us), p))
+    out = jobs.decode_pubsub_frames(spark, folder).toPandas()
+    ok, why = frames_match(out, pd.DataFrame(rows, columns=out.columns))
+    assert ok, why
+    assert sorted(jobs.pubsub_frame_rejects(spark, folder).toPandas().frame_id) == sorted(rejects)
+
+
+def test_aggregate_profile_matches_pandas(spark):
+    folder = data_dir("sf0.01")
+    rows, _ = bf.aggregate_log_rows(f"{folder}/aggregate_messages.parquet")
+    df = pd.DataFrame(rows, columns=["msg_id", "row_index", "partition", "offset", "received_at", "symbol", "start", "end", "sum", "count"])
+    once = df.drop_duplicates(["partition", "offset", "row_index"])
+    prof = {r.column: r for r in jobs.aggregate_table_profile(spark, folder).collect()}
+    for col in ("sum", "count"):
+        vals = np.sort(once[col].dropna().to_numpy())
+        n = len(vals)
+        r = prof[col]
+        assert r["count"] == n and math.isclose(r["mean"], vals.mean()) and math.isclose(r["std"], vals.std(ddof=1))
+        assert [r.q25, r.q50, r.q75] == [vals[math.floor((n - 1) * q + 0.5)] for q in (0.25, 0.5, 0.75)]
+    secs = np.sort(((once["start"] - pd.Timestamp("1970-01-01")) / pd.Timedelta(seconds=1)).to_numpy())
+    assert math.isclose(prof["start"].q50, secs[math.floor((len(secs) - 1) * 0.5 + 0.5)])
+    assert prof["symbol"].max_text == max(s for s in once.symbol if s is not None)

@@ -187,3 +187,35 @@ def test_latency_log_round_trip(spark, tmp_path):
     back = latency_records_from_files(spark, job.tables.path("log"), "kafka")
     ok, why = frames_match(back.select("symbol", "delay", "window_end", "sum", "count").toPandas(), written)
     assert ok, why
+
+
+def test_persistence_keeps_first_delivery(spark):
+    import bruteforce as bf
+
+    folder = data_dir("sf0.01")
+    rows, _ = bf.aggregate_log_rows(f"{folder}/aggregate_messages.parquet")
+    first = {}
+    for mid, ri, part, off, rec, sym, start, end, sm, c in rows:
+        key = (part, off, ri)
+        if key not in first or rec < first[key][0]:
+            first[key] = (rec, sym, start, end, sm, c)
+    import pandas as pd
+
+    want = pd.DataFrame(
+        [(k[0], k[1], k[2], *v) for k, v in first.items()],
+        columns=["partition", "offset", "row_index", "first_received_at", "symbol", "start", "end", "sum", "count"],
+    )
+    ok, why = frames_match(streams.aggregate_persistence(spark, folder).toPandas(), want)
+    assert ok, why
+
+
+def test_pubsub_aggregator_equals_batch_replay_of_frames(spark):
+    from tickwork.operators import replay as rp
+
+    folder = data_dir("sf0.001")
+    got = streams.redis_tick_aggregator(spark, folder).toPandas()
+    ticks = batch_jobs.decode_pubsub_frames(spark, folder).withColumn("batch_id", streams.pubsub_commit())
+    want = rp.replay_ticks(ticks.select("symbol", "timestamp", "price", "batch_id")).changelog.toPandas()
+    ok, why = frames_match(got.drop(columns=["value"]), want)
+    assert ok, why
+    assert all(pa.ipc.open_stream(v).read_all().num_rows == 1 for v in got.value)
