@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwork.functions.time import iso_utc, millis_between
 from tickwork.operators.ranks import nearest_rank_quantiles
 from tickwork.schemas import LATENCY_RECORD
 
@@ -161,3 +162,24 @@ def approx_quantiles(
     return agg.select("broker", levels.alias("_l"), F.posexplode("_q").alias("_i", "delay")).select(
         "broker", F.element_at("_l", F.col("_i") + 1).alias("q"), "delay"
     )
+
+
+def latency_records(rows: DataFrame) -> DataFrame:
+    """Latency record of each decoded aggregate row: delay since the window's end."""
+    return rows.select(
+        "msg_id",
+        "row_index",
+        "symbol",
+        millis_between("received_at", "end").alias("delay"),
+        iso_utc("end").alias("window_end"),
+        "sum",
+        "count",
+    )
+
+
+def ndjson_line():
+    """One JSON object per record with nulls kept; non-finite numbers unquoted."""
+    body = F.to_json(
+        F.struct("symbol", "delay", "window_end", "sum", "count"), {"ignoreNullFields": "false"}
+    )
+    return F.regexp_replace(body, r'"(delay|sum|count)":"(NaN|Infinity|-Infinity)"', '"$1":$2')

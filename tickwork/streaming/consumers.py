@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwork.functions.time import iso_utc, millis_between
 from tickwork.operators import messages as msg
+from tickwork.operators.latency import latency_records, ndjson_line
 from tickwork.streaming.epochs import EpochTables
 
 DELIVERY_KEY = ["partition", "offset", "row_index"]
@@ -202,24 +202,3 @@ class LatencyConsumer(_Consumer):
         commits = self.tables.commits().select("epoch", "attempt")
         lines = self.spark.read.text(self.tables.path("log"))
         return lines.join(commits, ["epoch", "attempt"], "left_semi").select("value")
-
-
-def latency_records(rows: DataFrame) -> DataFrame:
-    """Latency record of each decoded aggregate row: delay since the window's end."""
-    return rows.select(
-        "msg_id",
-        "row_index",
-        "symbol",
-        millis_between("received_at", "end").alias("delay"),
-        iso_utc("end").alias("window_end"),
-        "sum",
-        "count",
-    )
-
-
-def ndjson_line():
-    """One JSON object per record with nulls kept; non-finite numbers unquoted."""
-    body = F.to_json(
-        F.struct("symbol", "delay", "window_end", "sum", "count"), {"ignoreNullFields": "false"}
-    )
-    return F.regexp_replace(body, r'"(delay|sum|count)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
