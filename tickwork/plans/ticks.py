@@ -41,7 +41,7 @@ def _replay(spark: SparkSession, folder: str, **kw) -> rp.Replay:
 
 def commit_clocks(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time clock at the start of each commit, the cutoff it implies and the commit's size."""
-    commits = rp.commit_table(materialize(rp.tick_deltas(_ticks(spark, folder))))
+    commits = rp.commit_table(rp.tick_deltas(_ticks(spark, folder)))
     return commits.select("batch_id", "clock", "cutoff", "rows")
 
 
@@ -58,7 +58,7 @@ def window_updates_lagged(spark: SparkSession, folder: str) -> DataFrame:
 def dropped_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks ignored because their window had passed the cutoff when their commit arrived."""
     ticks = _ticks(spark, folder)
-    commits = materialize(rp.commit_table(materialize(rp.tick_deltas(ticks))))
+    commits = materialize(rp.commit_table(rp.tick_deltas(ticks)))
     return rp.dropped_ticks(ticks, commits)
 
 
