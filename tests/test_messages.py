@@ -123,12 +123,12 @@ def test_tick_landing_writes_tables_and_reruns_cleanly(spark, tmp_path):
     decoded = jobs.decoded_tick_log(spark, folder)
     target = str(tmp_path / "landing")
     landed, quarantine = jobs.land_tick_log(decoded, target)
-    first = spark.read.parquet(landed).count()
-    jobs.land_tick_log(decoded, target)
-    assert spark.read.parquet(landed).count() == first
+    first = landed.count()
+    again, _ = jobs.land_tick_log(decoded, target)
+    assert again.count() == first
     rows, rejects = bf.tick_log_rows(f"{folder}/tick_messages.parquet")
     assert first == len(rows)
-    assert spark.read.parquet(quarantine).count() == len(rejects)
+    assert quarantine.count() == len(rejects)
 
 
 def test_aggregate_log_matches_bruteforce(spark):
