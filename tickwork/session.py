@@ -82,13 +82,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
-    executor can reach. When the session has none (a local test session), a
-    fresh folder is made and registered as the checkpoint directory.
+    executor can reach; without it a cluster job stops with an error. A local
+    session without one (a test) gets a fresh folder, registered as the
+    checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to storage every executor can reach; "
+                "jobs write checkpoints and intermediate tables there"
+            )
         configured = tempfile.mkdtemp(prefix="tickwork-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
