@@ -10,7 +10,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 import bruteforce as bf
 from compare import data_dir, duckdb_frame, frames_match
