@@ -183,6 +183,7 @@ def replay(
     lagged: bool = False,
     prior_lagged_clock: Column | None = None,
     has_prior_commit: bool = False,
+    with_purges: bool = True,
 ) -> Replay:
     """Replay ``deltas`` (from :func:`tick_deltas`) commit by commit.
 
@@ -190,7 +191,8 @@ def replay(
     sum, count``) and ``start_clock`` the clock after it; both come from a
     streaming job's state. ``lagged`` judges each commit against the clock of
     the commit before it and emits no purges; with ``has_prior_commit``, the
-    first commit here is judged against ``prior_lagged_clock``.
+    first commit here is judged against ``prior_lagged_clock``. Without
+    ``with_purges`` the purge lookup is skipped (for jobs that only need updates).
     """
     spark = deltas.sparkSession
     deltas = materialize(deltas)
@@ -221,7 +223,7 @@ def replay(
             )
         )
 
-    if lagged:
+    if lagged or not with_purges:
         purges = spark.createDataFrame([], "end timestamp, purge_batch bigint")
     else:
         # One row per distinct window end: the first commit whose clock passes it.

@@ -47,7 +47,7 @@ def commit_clocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Running window totals emitted by each commit under the 10 s cutoff."""
-    return _replay(spark, folder).updates
+    return _replay(spark, folder, with_purges=False).updates
 
 
 def window_updates_lagged(spark: SparkSession, folder: str) -> DataFrame:
