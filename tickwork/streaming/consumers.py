@@ -41,7 +41,17 @@ class _Consumer:
         self.tables = EpochTables(spark, f"{self.root}/tables", self.scalars)
 
     def start(self, messages: DataFrame, checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-        """Start on a streaming DataFrame of aggregate-topic deliveries."""
+        """Start on a streaming DataFrame of aggregate-topic deliveries.
+
+        A live topic carries no receipt time; it is then stamped as the
+        micro-batch's current time, the moment the consumer read the update.
+        """
+        if "received_at" not in messages.columns:
+            messages = messages.withColumn("received_at", F.current_timestamp())
+        if "msg_id" not in messages.columns:
+            messages = messages.withColumn(
+                "msg_id", F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")
+            )
         decoded = msg.decode_aggregates(messages, KEEP)
         writer = decoded.writeStream.foreachBatch(lambda df, epoch: self._run(df, int(epoch)))
         writer = writer.option("checkpointLocation", checkpoint or f"{self.root}/checkpoint")
