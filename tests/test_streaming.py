@@ -219,3 +219,28 @@ def test_pubsub_aggregator_equals_batch_replay_of_frames(spark):
     ok, why = frames_match(got.drop(columns=["value"]), want)
     assert ok, why
     assert all(pa.ipc.open_stream(v).read_all().num_rows == 1 for v in got.value)
+
+
+def test_consumer_stamps_receipt_time_for_live_topics(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tickwork.streaming.consumers import LatencyConsumer
+
+    folder = data_dir("sf0.001")
+    src = tmp_path / "topic"
+    src.mkdir()
+    t = pq.read_table(f"{folder}/aggregate_messages.parquet").select(["topic", "partition", "offset", "value"])
+    pq.write_table(t, src / "part-000.parquet")
+    schema = T.StructType(
+        [
+            T.StructField("topic", T.StringType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("value", T.BinaryType()),
+        ]
+    )
+    job = LatencyConsumer(spark, str(tmp_path / "job"))
+    job.start(spark.readStream.schema(schema).parquet(str(src))).awaitTermination()
+    recs = job.records()
+    assert recs.count() == batch_jobs.decode_aggregate_messages(spark, folder).count()
+    assert recs.where(F.col("delay").isNull()).count() == 0
