@@ -244,3 +244,19 @@ def test_consumer_stamps_receipt_time_for_live_topics(spark, tmp_path):
     recs = job.records()
     assert recs.count() == batch_jobs.decode_aggregate_messages(spark, folder).count()
     assert recs.where(F.col("delay").isNull()).count() == 0
+
+
+def test_update_mode_restart_gives_same_rows(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    paths = _split_by_commit(f"{folder}/ticks.parquet", str(tmp_path / "all"), 3)
+    src = tmp_path / "in"
+    src.mkdir()
+    root = str(tmp_path / "job")
+    os.link(paths[0], src / os.path.basename(paths[0]))
+    TickAggregator(spark, root, "updates").start(_stream(spark, str(src))).awaitTermination()
+    for p in paths[1:]:
+        os.link(p, src / os.path.basename(p))
+    again = TickAggregator(spark, root, "updates")
+    again.start(_stream(spark, str(src))).awaitTermination()
+    ok, why = frames_match(again.changes().drop("diff").toPandas(), duckdb_frame(folder, ticks_sql.WINDOW_UPDATES_LAGGED_SQL))
+    assert ok, why
