@@ -32,6 +32,8 @@ def window_start(ts: Column | str, seconds: int = 1) -> Column:
     Windows are ``[start, start + seconds)``, so ``-1 us`` falls in the window
     starting at ``-1 s`` and a tick exactly at a window's end opens the next one.
     """
+    if int(seconds) != seconds or seconds <= 0:
+        raise ValueError(f"window length must be a positive whole number of seconds, got {seconds!r}")
     step = int(seconds) * MICROS_PER_SECOND
     return F.timestamp_micros(floor_micros(micros(ts), step))
 

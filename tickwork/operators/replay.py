@@ -194,6 +194,8 @@ def replay(
     first commit here is judged against ``prior_lagged_clock``. Without
     ``with_purges`` the purge lookup is skipped (for jobs that only need updates).
     """
+    if int(cutoff) != cutoff or cutoff < 0:
+        raise ValueError(f"cutoff must be a non-negative whole number of seconds, got {cutoff!r}")
     spark = deltas.sparkSession
     deltas = materialize(deltas)
     commits = materialize(commit_table(deltas, cutoff, extra_commit, start_clock))
