@@ -8,7 +8,8 @@ low, no repeat is lost.
 Neighbouring windows share most of their words, so the table does not count each window
 but its anchor, the run of half its length with the smallest hash inside it. Equal
 windows have equal anchors at the same place, so an anchor comes up at least as often as
-each window it stands for, and the table has several times fewer entries.
+each window it stands for, and the table has several times fewer entries. The windows that
+pass are counted themselves in a second, sparser table before any is sent to be compared.
 """
 
 from __future__ import annotations
@@ -63,23 +64,31 @@ def anchor_occurrences(texts: pa.Array, window: int = WINDOW) -> np.ndarray:
 def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``start``: the words at which windows begin that also begin earlier,
     in a document of smaller id or before in the same one."""
-    table = levels.count(docs, lambda texts: anchor_occurrences(texts, window))
+    anchored = levels.count(docs, lambda texts: anchor_occurrences(texts, window))
+
+    def passing(texts):
+        """The words of ``texts``, the windows with a repeated anchor, and their hashes."""
+        found = words.split(texts)
+        if not len(found.hash):
+            return found, found.start, found.hash
+        _, anchor, whole = anchors(found, window)
+        at = np.flatnonzero(whole)
+        at = at[anchored.value.of(anchor[at]) > 0]
+        return found, at, found.runs(window)[0][at]
+
+    table = levels.count(docs, lambda texts: passing(texts)[2], levels.SLOT_BITS + 1)
 
     def suspected(batches):
-        """Windows that the table holds to be repeated. Of equal windows in a slice of the
+        """Windows that both tables hold to be repeated. Of equal windows in a slice of the
         texts only the first is left to compare; the others are ``known`` to be later and
         get a hash of their own, so a frequent passage doesn't meet in one task."""
         for batch in words.slices(batches):
-            found = words.split(batch.column("text"))
-            if not len(found.hash):
-                continue
-            _, anchor, whole = anchors(found, window)
-            at = np.flatnonzero(whole)
-            at = at[table.value.of(anchor[at]) > 0]
+            found, at, runs = passing(batch.column("text"))
+            again = table.value.of(runs) > 0
+            at, runs = at[again], runs[again]
             text = found.text_of()[at]
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
             start = at - found.first[text]
-            runs = found.runs(window)[0][at]
             order = np.lexsort((start, doc, runs))
             runs, doc, start = runs[order], doc[order], start[order]
             known = np.zeros(len(runs), bool)
