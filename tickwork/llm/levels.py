@@ -65,7 +65,7 @@ def count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: i
         counts = np.zeros(1 << low, np.int64)
         for steps in table.column("steps").to_pylist():
             counts += np.bincount(np.frombuffer(zlib.decompress(steps), np.uint32).cumsum(), minlength=1 << low)
-        level = np.digitize(counts, (2, 16, 256)).astype(np.uint8).reshape(-1, 4)
+        level = sum((counts >= least).astype(np.uint8) for least in (2, 16, 256)).reshape(-1, 4)
         packed = level[:, 0] | level[:, 1] << 2 | level[:, 2] << 4 | level[:, 3] << 6
         return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([packed.tobytes()], pa.binary())})
 

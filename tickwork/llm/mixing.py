@@ -109,6 +109,13 @@ def measured_sizes(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
+def mixed(docs: DataFrame, share_of_all: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
+    """The rows of the mix, with all columns of ``docs``: each as often as the mix takes it."""
+    taken = repetitions(measured_sizes(docs), share_of_all, max_epochs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
+    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row")).join(taken.hint("shuffle_hash"), F.col("_id") == F.col("doc_id"))
+    return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times the corpus takes of each row of ``documents``."""
     docs = read_table(prepare(spark), folder, "documents")

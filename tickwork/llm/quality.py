@@ -72,15 +72,16 @@ def with_repeated_words(docs: DataFrame, words: str, out: str) -> DataFrame:
     return starts.select(*kept, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x).alias(out))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` with the counts that the rules read.
+def measured(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id``, ``text`` and the ``carried`` columns with the counts that the rules read.
 
     n_words, word_chars (code points inside words), n_symbols, n_dup_lines and
     n_repeat_words. A null text has no words and every count is 0.
     """
     text = F.coalesce("text", F.lit(""))
-    base = docs.select("doc_id", text.alias("text"), word_list(text).alias("_words"))
+    base = docs.select(*carried, "doc_id", text.alias("text"), word_list(text).alias("_words"))
     counted = base.select(
+        *carried,
         "doc_id",
         "text",
         F.size("_words").cast("long").alias("n_words"),
@@ -150,19 +151,27 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = S
     rules, never a verdict. Null and empty texts fail for want of words; repeated rows are
     judged each on its own; an empty table gives an empty result.
     """
+    return verdicts(docs.select("doc_id", "text"), rules, sample_rows).drop("text")
+
+
+def accepted(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that no rule rejects, with all their columns."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    return verdicts(rows, rules, sample_rows, "_row").where(F.col("rejected_by").isNull()).select("_row.*")
+
+
+def verdicts(rows: DataFrame, rules: list[Rule] | None, sample_rows: int, *carried: str) -> DataFrame:
+    """Put the rules in order by a sample of ``rows``, then judge all of them."""
     rules = rules if rules is not None else standard_rules()
-    rows = docs.select("doc_id", "text")
     total = rows.count()
     if total and len(rules) > 1:
-        share = min(1.0, sample_rows / total)
-        sample = materialize(measured(rows.sample(fraction=share, seed=7)))
-        rules = ordered_by_yield(sample, rules)
-    facts = measured(rows).withColumn("base_failed", too_little_or_repetitive())
+        sample = rows.select("doc_id", "text").sample(fraction=min(1.0, sample_rows / total), seed=7)
+        rules = ordered_by_yield(materialize(measured(sample)), rules)
+    facts = measured(rows, *carried).withColumn("base_failed", too_little_or_repetitive())
     verdict = F.when(F.col("base_failed"), F.lit("base")).otherwise(first_rejection(rules))
-    return facts.withColumn("rejected_by", verdict).drop("text")
+    return facts.withColumn("rejected_by", verdict)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every row of ``documents``."""
-    verdicts = judge(read_table(prepare(spark), folder, "documents"))
-    return verdicts.withColumn("kept", F.col("rejected_by").isNull())
+    return judge(read_table(prepare(spark), folder, "documents")).withColumn("kept", F.col("rejected_by").isNull())

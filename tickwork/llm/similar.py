@@ -165,6 +165,12 @@ def near_duplicates(docs: DataFrame, n: int = GRAM, percent: int = PERCENT) -> D
     )
 
 
+def without_near_duplicates(docs: DataFrame, n: int = GRAM, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their component, with all their columns."""
+    gone = near_duplicates(docs, n, percent).where("doc_id != component_id").select("doc_id")
+    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Set size and component of every row of ``documents``."""
     return near_duplicates(read_table(prepare(spark), folder, "documents"))
