@@ -9,8 +9,8 @@ ever computed:
   an n-gram among the first few of each (as many as may be missing from the other, and one),
   so only that block of columns brings pairs together. N-grams found in one document only
   share nothing and are left out; a count-min table tells them apart.
-* Each pair's shared n-grams in the block are added up, and the pair is dropped if even all
-  n-grams behind the block could not lift the overlap to the bound that both sizes demand.
+* The sizes of two sets set a bound on their overlap. A pair is dropped if what is left of
+  both sets from a common n-gram on is below it; for the rest the whole overlap is counted.
 * Groups of near copies would still bring up each pair among them. So each n-gram first
   pairs its documents with one of them only, the one with the fewest n-grams of its own.
   Once components are known from those links, only pairs across components are left.
@@ -102,17 +102,6 @@ def confirmed(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     return both.where(reaches(overlap, F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
-def possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Add up the common n-grams of each pair in the block and drop pairs below the bound.
-
-    ``pairs`` has a row per common n-gram with ``left_a`` and ``left_b``, the shared n-grams
-    of each document from this one on.
-    """
-    behind = F.min(F.least("left_a", "left_b")) - 1
-    summed = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg((F.count("*") + behind).alias("most"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
-    return summed.where(reaches(F.col("most"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-
-
 def links(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) between different sets of ``rows`` that span the same components as all
     similar pairs do. ``rows`` is the incidence with one row per set."""
@@ -124,8 +113,9 @@ def links(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     side = lambda frame, name, *more: frame.select(
         "gram", F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", "left", "own", *more))
     )
-    # Even if every n-gram that others may have were common.
-    close = reaches(F.least(F.col("size_a") - F.col("own_a"), F.col("size_b") - F.col("own_b")), F.col("size_a"), F.col("size_b"), percent)
+    # What two documents share lies behind the first n-gram they share, so the rest of each from
+    # there on must be enough. Pairs for which no common n-gram leaves enough are dropped.
+    close = reaches(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"), percent)
 
     # First each n-gram's documents with the one of them that has least of its own.
     hubs = entries.groupBy("gram").agg(F.count("*").alias("_n"), F.min(F.struct("own", "doc_id", "size", "left")).alias("h")).where("_n > 1").select("gram", "h.*")
@@ -142,7 +132,8 @@ def links(rows: DataFrame, percent: int = PERCENT) -> DataFrame:
     a = side(open_entries.where(F.col("group") != F.col("_main")), "a", "group")
     b = side(open_entries.withColumn("main", F.col("group") == F.col("_main")), "b", "group", "main")
     across = a.join(b, "gram").where((F.col("group_a") != F.col("group_b")) & close & (F.col("main_b") | (F.col("a") < F.col("b"))))
-    return found.union(confirmed(possible(across, percent), rows, percent))
+    pairs = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return found.union(confirmed(pairs, rows, percent))
 
 
 def near_duplicates(docs: DataFrame, n: int = GRAM, percent: int = PERCENT) -> DataFrame:
