@@ -157,7 +157,10 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = S
 def accepted(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
-    return verdicts(rows, rules, sample_rows, "_row").where(F.col("rejected_by").isNull()).select("_row.*")
+    # The row number keeps the optimizer from moving the filter below the measures, which
+    # would repeat their expressions over and over.
+    judged = verdicts(rows, rules, sample_rows, "_row").select("_row", "rejected_by", F.monotonically_increasing_id().alias("_at"))
+    return judged.where(F.col("rejected_by").isNull() & (F.col("_at") >= 0)).select("_row.*")
 
 
 def verdicts(rows: DataFrame, rules: list[Rule] | None, sample_rows: int, *carried: str) -> DataFrame:
