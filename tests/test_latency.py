@@ -138,3 +138,13 @@ def test_approx_quantiles_within_rank_tolerance(spark, small_dir):
         n = len(d)
         ranks = np.flatnonzero(d == row.delay) + 1
         assert len(ranks) and np.min(np.abs(ranks - row.q * n)) <= 0.01 * n
+
+
+def test_exact_quantiles_keep_every_group_in_many_blocks(spark):
+    """Groups of very different sizes, cut into more blocks than there are large groups."""
+    rows = spark.range(60_000).selectExpr("cast(sqrt(id) * 1.2 as int) as g", "cast(id % 997 as double) as v")
+    got = {r["g"]: r["q50"] for r in nearest_rank_quantiles(rows, ["g"], "v", qs=(0.5,), blocks=40).collect()}
+    groups: dict[int, list[float]] = {}
+    for r in rows.collect():
+        groups.setdefault(r["g"], []).append(r["v"])
+    assert got == {g: sorted(v)[int((len(v) - 1) * 0.5 + 0.5)] for g, v in groups.items()}

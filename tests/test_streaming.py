@@ -260,3 +260,35 @@ def test_update_mode_restart_gives_same_rows(spark, tmp_path):
     again.start(_stream(spark, str(src))).awaitTermination()
     ok, why = frames_match(again.changes().drop("diff").toPandas(), duckdb_frame(folder, ticks_sql.WINDOW_UPDATES_LAGGED_SQL))
     assert ok, why
+
+
+def test_upsert_epoch_can_run_again(spark, small_dir):
+    """An epoch that ran and committed, but whose offsets were not, is run once more."""
+    from tickwork.operators import messages as msg
+    from tickwork.session import run_dir
+    from tickwork.sources.tables import read_table
+    from tickwork.streaming.consumers import KEEP, AggregateUpsert
+
+    log = read_table(spark, small_dir, "aggregate_messages")
+    job = AggregateUpsert(spark, run_dir(spark, "upsert_again"))
+    halves = [msg.decode_aggregates(log.where(f"msg_id % 2 = {k}").limit(300), KEEP).cache() for k in (0, 1)]
+    job._run(halves[0], 0)
+    job._run(halves[1], 1)
+    before = sorted(map(str, job.table().collect()))
+    job._run(halves[1], 1)
+    assert before and sorted(map(str, job.table().collect())) == before
+
+
+def test_state_outlives_a_batch_without_ticks(spark):
+    from tickwork.session import run_dir
+
+    schema = "symbol string, timestamp timestamp, price double, batch_id long"
+    frame = lambda *rows: spark.createDataFrame([*rows], "symbol string, t string, price double, batch_id long").selectExpr(
+        "symbol", "cast(t as timestamp) as timestamp", "price", "batch_id"
+    )
+    job = TickAggregator(spark, run_dir(spark, "quiet_batch"))
+    job.process(frame(("A", "2024-03-04 14:00:00.1", 2.0, 1)), 0)
+    job.process(spark.createDataFrame([], schema), 1, {"quarantine": spark.range(1)})
+    assert job.live_windows().count() == 1
+    job.process(frame(("A", "2024-03-04 14:00:00.2", 3.0, 2)), 2)
+    assert [(r["sum"], r["count"]) for r in job.live_windows().collect()] == [(5.0, 2)]

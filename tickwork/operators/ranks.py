@@ -37,13 +37,17 @@ def value_ranks(
     weights = distinct.repartitionByRange(blocks, *groups, value).withColumn("_blk", F.spark_partition_id())
     in_block = Window.partitionBy(*groups, "_blk")
     running = in_block.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = weights.select(
-        *groups,
-        value,
-        "_blk",
-        "_w",
-        F.sum("_w").over(running).alias("_cum"),
-        F.sum("_w").over(in_block).alias("_bw"),
+    # Written, so that both uses below see the same blocks: a range exchange run again may
+    # sample other bounds.
+    scanned = materialize(
+        weights.select(
+            *groups,
+            value,
+            "_blk",
+            "_w",
+            F.sum("_w").over(running).alias("_cum"),
+            F.sum("_w").over(in_block).alias("_bw"),
+        )
     )
     # One row per (group, block): the count before each block within its group.
     per_block = scanned.groupBy(*groups, "_blk").agg(F.first("_bw").alias("_bw"))

@@ -105,6 +105,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     base = shared_dir(spark)
     path = f"{base}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if spark.sparkContext.master.startswith("local") and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path

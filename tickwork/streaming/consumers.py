@@ -91,8 +91,8 @@ class AggregateUpsert(_Consumer):
     name = "aggregate_upsert"
     _KEY = ["symbol", "start"]
 
-    def _versions(self, dates=None) -> DataFrame | None:
-        got = self.tables.committed("windows")
+    def _versions(self, dates=None, before: int | None = None) -> DataFrame | None:
+        got = self.tables.committed("windows", before=before)
         if got is None:
             return None
         if dates is not None:
@@ -107,7 +107,7 @@ class AggregateUpsert(_Consumer):
 
     def apply(self, rows: DataFrame, epoch: int, attempt: str) -> int:
         fresh = _first_deliveries(rows)
-        seen = self.tables.committed("seen")
+        seen = self.tables.committed("seen", before=epoch)
         if seen is not None:
             fresh = fresh.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
         fresh = fresh.persist()
@@ -118,7 +118,7 @@ class AggregateUpsert(_Consumer):
                 F.lit(1).cast("bigint").alias("updates"), F.to_date("start").alias("date"),
             )
             dates = [r["date"] for r in incoming.select("date").distinct().collect()]
-            earlier = self._versions(dates)
+            earlier = self._versions(dates, before=epoch)
             if earlier is not None:
                 touched = incoming.select(*self._KEY).distinct()
                 before = self._newest(earlier.join(touched, self._KEY, "left_semi"))

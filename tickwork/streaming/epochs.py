@@ -84,8 +84,9 @@ class EpochTables:
         """The rows one attempt wrote, before or after its commit."""
         return self.spark.read.parquet(f"{self.path(table)}/epoch={epoch}/attempt={attempt}")
 
-    def committed(self, table: str, epoch: int | None = None) -> DataFrame | None:
-        """Rows of ``table`` from committed attempts (of one epoch, or all epochs)."""
+    def committed(self, table: str, epoch: int | None = None, before: int | None = None) -> DataFrame | None:
+        """Rows of ``table`` from committed attempts: of one epoch, of all epochs, or of those
+        before an epoch that may be running again."""
         data = self._read(table)
         c = self.commits()
         if data is None or c is None:
@@ -94,4 +95,6 @@ class EpochTables:
         if epoch is not None:
             keys = keys.where(F.col("epoch") == F.lit(epoch))
             data = data.where(F.col("epoch") == F.lit(epoch))
+        if before is not None:
+            data = data.where(F.col("epoch") < F.lit(before))
         return data.join(keys, ["epoch", "attempt"], "left_semi")
