@@ -269,3 +269,20 @@ def test_aggregate_profile_matches_pandas(spark):
     secs = np.sort(((once["start"] - pd.Timestamp("1970-01-01")) / pd.Timedelta(seconds=1)).to_numpy())
     assert math.isclose(prof["start"].q50, secs[math.floor((len(secs) - 1) * 0.5 + 0.5)])
     assert prof["symbol"].max_text == max(s for s in once.symbol if s is not None)
+
+
+def test_landing_a_log_of_tombstones_is_an_empty_table(spark, tmp_path):
+    decoded = msg.decode_ticks(_messages(spark, [None, None]), ["msg_id", "partition", "offset", "batch_id"])
+    ticks, rejects = jobs.land_tick_log(decoded, str(tmp_path / "landing"))
+    assert ticks.isEmpty() and rejects.isEmpty()
+
+
+def test_update_lines_have_one_line_per_update(spark):
+    folder = data_dir("sf0.001")
+    lines = jobs.update_log_lines(spark, folder).toPandas()
+    rows = jobs.decode_aggregate_messages(spark, folder).toPandas()
+    assert len(lines) == len(rows) > 0
+    both = lines.merge(rows, on=["msg_id", "row_index"])
+    assert len(both) == len(rows) and both["line"].notna().all()
+    named = both[both["symbol"].notna()]
+    assert all(line.startswith(symbol) for line, symbol in zip(named["line"], named["symbol"]))

@@ -287,8 +287,52 @@ def test_state_outlives_a_batch_without_ticks(spark):
         "symbol", "cast(t as timestamp) as timestamp", "price", "batch_id"
     )
     job = TickAggregator(spark, run_dir(spark, "quiet_batch"))
-    job.process(frame(("A", "2024-03-04 14:00:00.1", 2.0, 1)), 0)
+    job.process(frame(("A", "2024-03-04 14:00:00.1", 2.0, 1)), 0, whole=True)
     job.process(spark.createDataFrame([], schema), 1, {"quarantine": spark.range(1)})
     assert job.live_windows().count() == 1
-    job.process(frame(("A", "2024-03-04 14:00:00.2", 3.0, 2)), 2)
+    job.process(frame(("A", "2024-03-04 14:00:00.2", 3.0, 2)), 2, whole=True)
     assert [(r["sum"], r["count"]) for r in job.live_windows().collect()] == [(5.0, 2)]
+
+
+def test_commits_may_span_micro_batches(spark, tmp_path):
+    """Files cut at any row, in commit order, give the changelog of the whole table."""
+    folder = data_dir("sf0.001")
+    table = pq.read_table(f"{folder}/ticks.parquet").sort_by("batch_id")
+    ids = table.column("batch_id").to_pylist()
+    inside = [i for i in range(1, len(ids)) if ids[i] == ids[i - 1]]
+    cuts = [0, inside[len(inside) // 3], inside[len(inside) // 2], len(ids)]
+    src = tmp_path / "in"
+    src.mkdir()
+    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        pq.write_table(table.slice(a, b - a), src / f"part-{k}.parquet")
+        os.utime(src / f"part-{k}.parquet", (time.time() - 1000 + k * 10,) * 2)
+    agg = TickAggregator(spark, str(tmp_path / "job"), "changelog")
+    agg.start(_stream(spark, str(src))).awaitTermination()
+    agg.drain()
+    ok, why = frames_match(agg.changes().toPandas(), duckdb_frame(folder, ticks_sql.WINDOW_CHANGELOG_SQL))
+    assert ok, why
+    assert agg.stale_ticks().isEmpty()
+
+
+def test_ticks_without_commit_ids_are_one_commit_per_micro_batch(spark, tmp_path):
+    at = lambda *rows: spark.createDataFrame([*rows], "symbol string, t string, price double").selectExpr(
+        "symbol", "cast(t as timestamp) as timestamp", "price"
+    )
+    job = TickAggregator(spark, str(tmp_path / "job"))
+    job.process(at(("A", "2024-03-04 14:00:00.1", 2.0)), 0)
+    job.process(at(("A", "2024-03-04 14:00:00.2", 3.0)), 1)
+    got = [(r["batch_id"], r["diff"], r["sum"]) for r in job.changes().orderBy("batch_id", "diff").collect()]
+    assert got == [(0, 1, 2.0), (1, -1, 2.0), (1, 1, 5.0)]
+
+
+def test_persistence_of_nothing_decodable_is_an_empty_table(spark, tmp_path):
+    from tickwork.operators import messages as msg
+    from tickwork.streaming.consumers import KEEP, AggregatePersistence
+
+    # A made-up payload that is no Arrow stream.
+    bad = spark.createDataFrame(
+        [(1, 0, 1, bytearray(b"junk"))], "msg_id long, `partition` int, `offset` long, value binary"
+    ).withColumn("received_at", F.current_timestamp())
+    job = AggregatePersistence(spark, str(tmp_path / "job"))
+    job._run(msg.decode_aggregates(bad, KEEP), 0)
+    assert job.table().isEmpty() and job.quarantine().count() == 1

@@ -20,6 +20,10 @@ from tickwork.streaming.epochs import EpochTables
 
 DELIVERY_KEY = ["partition", "offset", "row_index"]
 KEEP = ["msg_id", "partition", "offset", "received_at"]
+LAKE_SCHEMA = (
+    "`partition` int, `offset` bigint, row_index int, first_received_at timestamp, symbol string, "
+    "start timestamp, end timestamp, sum double, count double, date date"
+)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
@@ -181,7 +185,7 @@ class AggregatePersistence(_Consumer):
             fresh.unpersist()
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.lake).select(
+        return self.spark.read.schema(LAKE_SCHEMA).parquet(self.lake).select(
             *DELIVERY_KEY, "first_received_at", "symbol", "start", "end", "sum", "count"
         )
 

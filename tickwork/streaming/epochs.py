@@ -38,7 +38,10 @@ class EpochTables:
     def _read(self, table: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            # No epoch has written the table, or none has had a row for it.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def commits(self) -> DataFrame | None:
