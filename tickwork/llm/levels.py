@@ -11,7 +11,7 @@ counts too high.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,13 +61,14 @@ def count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: i
         if size:
             yield rows(held)
 
-    def total(key, table):
+    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << low, np.int64)
-        for steps in table.column("steps").to_pylist():
-            counts += np.bincount(np.frombuffer(zlib.decompress(steps), np.uint32).cumsum(), minlength=1 << low)
+        for batch in batches:
+            for steps in batch.column("steps"):
+                counts += np.bincount(np.frombuffer(zlib.decompress(steps.as_py()), np.uint32).cumsum(), minlength=1 << low)
         level = sum((counts >= least).astype(np.uint8) for least in (2, 16, 256)).reshape(-1, 4)
         packed = level[:, 0] | level[:, 1] << 2 | level[:, 2] << 4 | level[:, 3] << 6
-        return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([packed.tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["range", "levels"])
 
     parts = texts.select("text").mapInArrow(partial, "range int, steps binary")
     table = np.zeros(1 << (bits - 2), np.uint8)
