@@ -214,7 +214,7 @@ def test_pubsub_aggregator_equals_batch_replay_of_frames(spark):
 
     folder = data_dir("sf0.001")
     got = streams.redis_tick_aggregator(spark, folder).toPandas()
-    ticks = batch_jobs.decode_pubsub_frames(spark, folder).withColumn("batch_id", streams.pubsub_commit())
+    ticks = batch_jobs.decode_pubsub_frames(spark, folder).withColumn("batch_id", streams.read_cycle("received_at"))
     want = rp.replay_ticks(ticks.select("symbol", "timestamp", "price", "batch_id")).changelog.toPandas()
     ok, why = frames_match(got.drop(columns=["value"]), want)
     assert ok, why

@@ -102,7 +102,7 @@ def commit_table(
     )
 
 
-def _accepts(start: Column, clock: Column, duration: int, cutoff: int) -> Column:
+def accepts(start: Column, clock: Column, duration: int = WINDOW_SECONDS, cutoff: int = CUTOFF_SECONDS) -> Column:
     """True when a window starting at ``start`` is still open at ``clock``."""
     horizon = F.lit((duration + cutoff) * MICROS_PER_SECOND)
     return clock.isNull() | (F.unix_micros(start) + horizon > F.unix_micros(clock))
@@ -209,7 +209,7 @@ def replay(
     accepted = (
         deltas.where(F.col("start").isNotNull())
         .join(clocks, "batch_id")
-        .where(_accepts(F.col("start"), F.col("clock"), duration, cutoff))
+        .where(accepts(F.col("start"), F.col("clock"), duration, cutoff))
         .select("symbol", "start", "batch_id", "dsum", "dcount", F.lit(False).alias("_prior"))
     )
     rows = accepted
@@ -271,7 +271,7 @@ def dropped_ticks(ticks: DataFrame, commits: DataFrame, cutoff: int = CUTOFF_SEC
     return (
         ticks.where(F.col("timestamp").isNotNull())
         .join(commits.where(F.col("clock").isNotNull()).select("batch_id", "clock"), "batch_id")
-        .where(~_accepts(start, F.col("clock"), duration, cutoff))
+        .where(~accepts(start, F.col("clock"), duration, cutoff))
         .select("symbol", "timestamp", "price", "batch_id", shift(start, duration).alias("end"), "clock")
     )
 

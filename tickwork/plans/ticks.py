@@ -97,6 +97,11 @@ def commit_end(batch_id) -> F.Column:
     return F.timestamp_micros(F.lit(COMMIT_ORIGIN_MICROS) + (F.col(batch_id) + 1) * F.lit(COMMIT_MILLIS * 1000))
 
 
+def read_cycle(received_at: str) -> F.Column:
+    """The 100 ms read cycle that a receipt time falls in, counted from the trading hour."""
+    return F.floor((F.unix_micros(F.col(received_at)) - F.lit(COMMIT_ORIGIN_MICROS)) / F.lit(COMMIT_MILLIS * 1000)).cast("bigint")
+
+
 def changelog_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Delay from each window's end to the end of the commit that emitted each change."""
     log = _replay(spark, folder).changelog

@@ -121,6 +121,18 @@ FROM t JOIN clocks USING (batch_id)
 WHERE t.us IS NOT NULL AND clock IS NOT NULL AND t.start_us + 1000000 <= clock - 10000000
 """
 
+LATE_TICK_REPAIR_SQL = f"""
+WITH {_TICKS_US.strip()}, {_CLOCKS.strip()},
+judged AS (
+  SELECT t.*, clock IS NULL OR start_us + 1000000 > clock - 10000000 AS ok
+  FROM t JOIN clocks USING (batch_id) WHERE t.us IS NOT NULL
+)
+SELECT symbol, make_timestamp(start_us) AS "start", make_timestamp(start_us + 1000000) AS "end",
+       sum(price) FILTER (ok) AS streamed_sum, count(*) FILTER (ok) AS streamed_count,
+       sum(price) AS "sum", count(*) AS "count"
+FROM judged GROUP BY symbol, start_us HAVING NOT bool_and(ok)
+"""
+
 WINDOW_CHANGELOG_SQL = f"""
 WITH {_TICKS_US.strip()}, {_CLOCKS.strip()}, {_UPDATES.strip()}, {_CHANGELOG.strip()}
 SELECT symbol, make_timestamp(start_us) AS "start", make_timestamp(start_us + 1000000) AS "end",
