@@ -30,6 +30,13 @@ LINES = [
     (10, '{"symbol": null, "delay": 5.0}', "record"),
     (11, '{"delay": Infinity, "symbol": "C"}', "record"),
     (12, "null", "reject"),
+    (13, '{"symbol": "A", "delay": 1.0}{"symbol": "B", "delay": 2.0}', "reject"),
+    (14, '{"symbol": "A", "delay": 1.0}, {"symbol": "B", "delay": 2.0}', "reject"),
+    (15, "{'symbol': 'A', 'delay': 1.0}", "reject"),
+    (16, '{"symbol": "A", "delay": 1.0, "note": {"symbol": 5, "delay": "late"}}', "record"),
+    (17, '{"symbol": 5, "delay": NaN, "note": {"symbol": "A"}}', "reject"),
+    (18, '{"symbol": "A", "delay": NaN, "note": {"symbol": 5}}', "record"),
+    (19, '{"symbol": {"a": 1}, "delay": 1.0}', "reject"),
 ]
 
 

@@ -4,14 +4,17 @@ A latency record is what the consumer writes for each aggregate update it
 receives: ``symbol``, ``delay`` (signed milliseconds since the window's end),
 ``window_end`` (ISO-8601 text), ``sum`` and ``count``.
 
-Parsing uses Spark's JSON reader (``from_json``) with a fixed schema, plus a few
-regular-expression guards for what that reader would otherwise accept: a number
-or object where text is expected, quoted text where a number is expected, and
-text after the closing brace. All of it runs in the JVM.
+Parsing uses Spark's JSON reader (``from_json``) with a fixed schema. That reader
+ignores what follows a complete value and turns numbers into text and back, so each
+line is read as one part of a larger object, whose last part only comes out right if
+the line is one value, and doubtful lines are read again for the types of their fields.
+All of it runs in the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,19 +33,32 @@ LATE_MS = 200.0
 ON_TIME_MS = 50.0
 
 RECORD_FIELDS = [f.name for f in LATENCY_RECORD.fields]
-_PARSE_SCHEMA = T.StructType(LATENCY_RECORD.fields + [T.StructField("_corrupt", T.StringType())])
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField("r", LATENCY_RECORD), T.StructField("whole", T.BooleanType()), T.StructField("_corrupt", T.StringType())]
+)
+_TYPES_SCHEMA = "r struct<" + ", ".join(f"`{f}`: variant" for f in RECORD_FIELDS) + ">"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
-# A text field whose value is neither a JSON string nor null, or a number field
-# whose value is a JSON string: what Spark's reader would coerce instead of reject.
-_WRONG_TYPE = r'"(symbol|window_end)"\s*:\s*(?!null\b)[^"\s]|"(delay|sum|count)"\s*:\s*"'
-# One JSON object and nothing after it (Spark's reader ignores trailing text).
+# Somewhere in the line, perhaps inside an extra field, a text field whose value is neither
+# a JSON string nor null, or a number field whose value is a JSON string.
+_DOUBTFUL = r'"(symbol|window_end)"\s*:\s*(?!null\b)[^"\s]|"(delay|sum|count)"\s*:\s*"'
+# Looks like a JSON object.
 _OBJECT = r"^\s*\{.*\}\s*$"
 
 
+def _typed(whole: Column) -> Column:
+    """Whether the record's own fields have the types they should have."""
+    found = F.from_json(whole, _TYPES_SCHEMA, {k: v for k, v in _JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"})
+    kind = lambda field: F.coalesce(F.schema_of_variant(found["r"][field]), F.lit("VOID"))
+    text = [kind(f).isin("STRING", "VOID") for f in ("symbol", "window_end")]
+    number = [kind(f) != "STRING" for f in ("delay", "sum", "count")]
+    return reduce(Column.__and__, text + number)
+
+
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Classify each log line and parse the records.
 
@@ -52,18 +68,20 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     absent keys give null.
     """
     text = F.col(line)
-    parsed = F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+    whole = F.concat(F.lit('{"r": '), text, F.lit(', "whole": true}'))
+    parsed = F.from_json(whole, _PARSE_SCHEMA, _JSON_OPTIONS)
     df = lines.withColumn("_p", parsed)
     blank = text.isNull() | text.rlike(r"^\s*$")
     valid = (
-        F.col("_p").isNotNull()
+        F.col("_p.r").isNotNull()
+        & F.coalesce(F.col("_p.whole"), F.lit(False))
         & F.col("_p._corrupt").isNull()
         & text.rlike(_OBJECT)
-        & ~text.rlike(_WRONG_TYPE)
+        & F.when(text.rlike(_DOUBTFUL), _typed(whole)).otherwise(F.lit(True))
     )
     kind = F.when(blank, F.lit("blank")).when(valid, F.lit("record")).otherwise(F.lit("reject"))
     df = df.withColumn("kind", kind)
-    fields = [F.when(F.col("kind") == "record", F.col(f"_p.{f}")).alias(f) for f in RECORD_FIELDS]
+    fields = [F.when(F.col("kind") == "record", F.col(f"_p.r.{f}")).alias(f) for f in RECORD_FIELDS]
     return df.select(*[c for c in lines.columns], "kind", *fields)
 
 
