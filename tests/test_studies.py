@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir, duckdb_frame, frames_match
 from tickwork.operators import replay as rp
 from tickwork.plans import messages, streams, studies, ticks_sql
+from tickwork.streaming.aggregator import TickAggregator
+from tickwork.streaming.sinks import folder_publisher
 
 T0 = dt.datetime(2024, 3, 4, 14)
 
@@ -112,3 +115,18 @@ def test_pubsub_changelog_adds_up(spark, odd_dir):
     log = messages.redis_changelog_commits(spark, odd_dir).toPandas()
     assert not log.duplicated(["symbol", "start", "batch_id", "diff"]).any()
     assert log.groupby(["symbol", "start"], dropna=False)["diff"].sum().isin([0, 1]).all()
+
+
+def test_published_changes_keep_their_order(spark, tmp_path):
+    rows = [("a", T0 + dt.timedelta(milliseconds=100 * k), 1.0, k // 3) for k in range(60)]
+    ticks = spark.createDataFrame(rows, "symbol string, timestamp timestamp, price double, batch_id bigint")
+    topic = str(tmp_path / "topic")
+    agg = TickAggregator(spark, str(tmp_path / "job"), publish=folder_publisher(topic))
+    agg.process(ticks, 0)
+    agg.drain()
+    sent = spark.read.parquet(topic)
+    assert sent.select(agg.changes().columns).exceptAll(agg.changes()).isEmpty() and sent.count() == agg.changes().count()
+    order = {}
+    for r in sorted(sent.withColumn("at", F.struct(F.input_file_name(), F.monotonically_increasing_id())).collect(), key=lambda r: (r.epoch, r["at"])):
+        order.setdefault((r.symbol, r.start), []).append((r.batch_id, r.diff))
+    assert all(changes == sorted(changes) for changes in order.values()) and (1, -1) in order["a", T0]
