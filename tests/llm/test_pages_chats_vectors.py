@@ -17,6 +17,11 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "plain, text")] == ["", "", "", "plain, text"]
 
 
+def test_scripts_end_at_their_own_end_tag():
+    page = "<body><p>Before it, text.<script>for(i=0;i<n;i++){f('<!--')}</SCRIPT ><p>After it, more text.<style>a<b{}</style><p>The end, at last."
+    assert main_text(page) == "Before it, text.\nAfter it, more text.\nThe end, at last."
+
+
 def test_chat_examples_can_be_read_back(spark):
     # Made-up turns with the marks of chat templates inside.
     turns = [

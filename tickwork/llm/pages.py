@@ -22,6 +22,8 @@ from tickwork.sources.tables import read_table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
+#: Ends of the elements whose content is skipped; a "<" before them starts nothing.
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -101,17 +103,11 @@ def tree(html: str) -> Element:
                     share, above = share + 1, above.parent
         linked = 0
 
-    skip = None
-    for m in TAG.finditer(html):
-        if skip and not (m[1] and m[2].lower() == skip):
-            continue
-        if not skip and m.start() > end:
+    while m := TAG.search(html, end):
+        if m.start() > end:
             held.append(html[end : m.start()])
             linked += (m.start() - end) * (links > 0)
         end = m.end()
-        if skip:
-            skip = None
-            continue
         if not m[2]:
             continue
         tag = m[2].lower()
@@ -129,7 +125,9 @@ def tree(html: str) -> Element:
                 here = match.parent
             continue
         if tag in RAW:
-            skip = None if m[3].endswith("/") else tag
+            if not m[3].endswith("/"):
+                close = RAW_END[tag].search(html, end)
+                end = close.end() if close else len(html)
             continue
         if tag in ("html", "body"):
             close_block()
@@ -148,7 +146,7 @@ def tree(html: str) -> Element:
         child = Element(tag, here, is_aside(tag, m[3], here))
         here.inside.append(child)
         here = child
-    if not skip and end < len(html):
+    if end < len(html):
         held.append(html[end:])
     close_block()
     return root
