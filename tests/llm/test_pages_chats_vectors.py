@@ -22,6 +22,19 @@ def test_scripts_end_at_their_own_end_tag():
     assert main_text(page) == "Before it, text.\nAfter it, more text.\nThe end, at last."
 
 
+def test_marks_on_wrappers_of_the_main_text():
+    text = [f"Paragraph {i}, long enough, with commas." for i in range(9)]
+    told = lambda part: "".join(f"<p>{x}</p>" for x in part)
+    widget = lambda inside, kind: f'<div class="elementor-widget {kind}"><div class="elementor-widget-container">{inside}</div></div>'
+    side = '<div class="sidebar"><p>Other, things</p></div>'
+    assert main_text(f'<div class="content has-sidebar">{told(text)}</div>{side}') == "\n".join(text)
+    assert main_text(f'<div class="content-sidebar-wrap">{told(text)}<div class="share">Share, it</div></div>{side}') == "\n".join(text)
+    parts = widget(told(text[:4]), "text-editor") + widget("<p>Share, it</p>", "share-buttons") + widget(told(text[4:]), "text-editor")
+    assert main_text(f'<div class="elementor-widget-wrap">{parts}</div>{side}') == "\n".join(text)
+    # Comments stay out although they are longer than the text.
+    assert main_text(f'<div class="post has-comments">{told(text[:2])}<div class="comments">{told(text[2:])}</div></div>') == "\n".join(text[:2])
+
+
 def test_chat_examples_can_be_read_back(spark):
     # Made-up turns with the marks of chat templates inside.
     turns = [

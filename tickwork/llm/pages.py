@@ -4,6 +4,10 @@ Every paragraph earns points for its length and commas and passes them up: all t
 container, half to the one above, a third to the next, and so on. A container's points
 are discounted by the share of its text that is links. The best container is kept, with
 those of its siblings that look like more of the same.
+
+Words in a class or id mark sidebars, comments and the like, which are left out. Themes
+put the same words on wrappers of the main text, so a word that would take most of a
+page's text says nothing on that page.
 """
 
 from __future__ import annotations
@@ -37,6 +41,13 @@ MARKS = set(
     "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks of text by readers, which may well outgrow the main text.
+BY_READERS = {"comment", "comments", "disqus", "replies", "reply"}
+#: Part of a page's points that elements with a mark may hold. The second is for text by readers
+#: and for boxes of up to FEW points, which outgrow a very short main text.
+MOST, NEARLY_ALL, FEW = 0.5, 0.9, 10
+#: Names that speak of what is beside an element, like has-sidebar.
+BESIDE = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements closed by the start of another of their kind.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,6 +59,7 @@ class Element:
     tag: str
     parent: Element | None = None
     aside: bool = False
+    marks: set[str] = field(default_factory=set)
     #: Text blocks and elements in page order.
     inside: list = field(default_factory=list)
     chars: int = 0
@@ -58,7 +70,7 @@ class Element:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
 
-def is_aside(tag: str, attributes: str, parent: Element) -> bool:
+def is_aside(tag: str, parent: Element) -> bool:
     if tag in ASIDE or parent.aside:
         return True
     if tag == "header":
@@ -66,9 +78,56 @@ def is_aside(tag: str, attributes: str, parent: Element) -> bool:
         while above and above.tag not in ("article", "main"):
             above = above.parent
         return above is None
-    return tag not in ("body", "html", "article", "main") and any(
-        MARKS & set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())) for value in NAMED.findall(attributes)
-    )
+    return False
+
+
+def marks_of(tag: str, attributes: str) -> set[str]:
+    if tag in ("body", "html", "article", "main"):
+        return set()
+    names = (BESIDE.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower()) for value in NAMED.findall(attributes))
+    return {word for name in names for word in re.split(r"[^a-z]+", name)} & MARKS
+
+
+@dataclass
+class Block:
+    """Size of a text block, and the element that holds it."""
+
+    owner: Element
+    chars: int
+    linked: int
+    points: float
+
+    def marked(self) -> Element | None:
+        """The outermost element with a mark around the block."""
+        found, above = None, self.owner
+        while above:
+            found, above = above if above.marks else found, above.parent
+        return found
+
+
+def drop_marked(texts: list[Block]) -> list[Block]:
+    """Set the elements with a mark aside, and return the blocks that are left.
+
+    A mark on elements that hold most of the text is taken off them; what is marked inside
+    them is then looked at in the same way.
+    """
+    worth = [t.points * (1 - t.linked / t.chars) for t in texts]
+    while True:
+        around = [t.marked() for t in texts]
+        held = dict.fromkeys(sorted({mark for e in around if e for mark in e.marks}), 0.0)
+        for e, points in zip(around, worth):
+            for mark in e.marks if e else ():
+                held[mark] += points
+        wrong = {m for m, points in held.items() if points > (NEARLY_ALL if m in BY_READERS or points <= FEW else MOST) * sum(worth)}
+        if not wrong:
+            break
+        for e in around:
+            if e:
+                e.marks -= wrong
+    for e in around:
+        if e:
+            e.aside = True
+    return [t for t, e in zip(texts, around) if not e]
 
 
 def tree(html: str) -> Element:
@@ -76,6 +135,7 @@ def tree(html: str) -> Element:
     begins or ends. Missing end tags are filled in."""
     root = here = Element("html")
     held: list[str] = []
+    texts: list[Block] = []
     linked = links = 0
     end = 0
 
@@ -89,18 +149,7 @@ def tree(html: str) -> Element:
                 owner = owner.parent
             if not owner.aside:
                 owner.inside.append(text)
-                points = 1 + text.count(",") + min(len(text) / 100, 3)
-                share, above = 1, owner
-                while above.tag in PARTS and above.parent:
-                    above = above.parent
-                size = owner
-                while size:
-                    size.chars += len(text)
-                    size.linked += min(linked, len(text))
-                    size = size.parent
-                while above:
-                    above.points += points / share
-                    share, above = share + 1, above.parent
+                texts.append(Block(owner, len(text), min(linked, len(text)), 1 + text.count(",") + min(len(text) / 100, 3)))
         linked = 0
 
     while m := TAG.search(html, end):
@@ -143,15 +192,32 @@ def tree(html: str) -> Element:
                 links -= sum(1 for e in up_to(here, match) if e.tag == "a")
                 here = match.parent
         links += tag == "a"
-        child = Element(tag, here, is_aside(tag, m[3], here))
+        child = Element(tag, here, is_aside(tag, here), marks_of(tag, m[3]))
         here.inside.append(child)
         here = child
     if end < len(html):
         held.append(html[end:])
     close_block()
+    for text in drop_marked(texts):
+        pass_up(text)
     return root
 
 
+def pass_up(text: Block) -> None:
+    """Add a block's size and points to the elements around it."""
+    size = above = text.owner
+    while size:
+        size.chars += text.chars
+        size.linked += text.linked
+        size = size.parent
+    while above.tag in PARTS and above.parent:
+        above = above.parent
+    share = 1
+    while above:
+        above.points += text.points / share
+        share, above = share + 1, above.parent
+
+
 def up_to(low: Element, high: Element):
     while low is not high:
         yield low
@@ -182,6 +248,9 @@ def main_text(html: str | None) -> str:
             best = now
     if best is root or not best.parent:
         return "\n".join(blocks(root))
+    # Wrappers around nothing else: the rest of the text is beside the outermost of them.
+    while best.parent.parent and best.parent.chars == best.chars:
+        best = best.parent
     kept = []
     for e in best.parent.inside:
         alike = isinstance(e, Element) and (
