@@ -68,3 +68,21 @@ def test_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(len(score)), -score))[:10]) & set(found))
     assert len(got) == 152 and hits >= 0.9 * 10 * len(got)
     assert got[3000] == [i for i in range(3001, 3011)] or vectors[:3000].sum(1).max() > 8
+
+
+def test_neighbours_over_many_lists(spark, monkeypatch):
+    """Vectors of unequal length, and a few copies far from everything else, in about 100 lists."""
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    monkeypatch.setattr(neighbours, "BLOCK", 30)
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(2000, 6)) * random.lognormal(0, 0.7, (2000, 1))
+    vectors[:12] = [0, 0, 0, 0, 0, 60]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 10 = 0")).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    hits = 0
+    for r in found:
+        score = np.round(vectors @ vectors[r["query_id"]], 9)
+        score[r["query_id"]] = -np.inf
+        hits += len(set(np.lexsort((np.arange(len(score)), -score))[:20]) & set(r["ids"]))
+    assert len(found) == 200 and all(len(r["ids"]) == 20 for r in found)
+    assert hits >= 0.9 * 20 * len(found)

@@ -4,7 +4,7 @@ Centroids are fitted on a bounded sample and divide the vectors into posting lis
 vector near a border goes to several lists, so a query needs few of them. A query finds
 its centroids by walking a graph that links each centroid to its nearest ones, starting
 from a few, and searches only the lists whose centroid is not much farther than the
-nearest. Lists are cut into blocks of bounded size, so a list that gets a large part of all
+nearest, but always enough lists to find as many neighbours as asked for. Lists are cut into blocks of bounded size, so a list that gets a large part of all
 vectors, like one of equal vectors, is spread over many tasks.
 
 Vectors get one more component that makes them all equally long; the largest inner product
@@ -31,8 +31,10 @@ LIST_SIZE, MOST_LISTS = 500, 4096
 BORDER, COPIES = 1.15, 4
 #: A query searches every list at most this many times as far as its nearest (squared), up to PROBES.
 REACH, PROBES = 1.6, 24
-#: Vectors in a block of a list, on average.
+#: Vectors or queries in a block of a list, on average.
 BLOCK = 4096
+#: Queries compared with a block at once.
+TOGETHER = 256
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,6 +99,24 @@ def extended(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack((vectors, np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))))
 
 
+def aimed(queries: np.ndarray, longest: float) -> np.ndarray:
+    """Queries of length ``longest`` with a last component of zero: the nearest :func:`extended`
+    vector is the one with the largest inner product."""
+    # Divided by the largest component first, so that squares neither overflow nor vanish.
+    scaled = queries / np.abs(queries).max(1, keepdims=True)
+    return np.column_stack((scaled * (longest / np.sqrt((scaled**2).sum(1, keepdims=True))), np.zeros(len(queries))))
+
+
+def first_copies(vectors: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the ``n`` smallest ids of each group of equal vectors."""
+    group = np.unique(vectors, axis=0, return_inverse=True)[1].reshape(-1)
+    order = np.lexsort((ids, group))
+    # A row that came twice counts once.
+    order = order[np.r_[True, (np.diff(group[order]) != 0) | (np.diff(ids[order]) != 0)]]
+    ordered = group[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < n]
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows that can be compared: not null or zero, and
     without null or non-finite components."""
@@ -133,42 +153,71 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     lists = max(1, min(MOST_LISTS, total // LIST_SIZE, len(sample) // 4))
     index = spark.sparkContext.broadcast(Centroids.fit(sample, lists, longest))
 
-    def placing(ratio: float, most: int):
-        """Each vector with the lists it belongs to."""
-
-        def place(frames):
-            for frame in frames:
-                for part in (frame.iloc[i : i + 512] for i in range(0, len(frame), 512)):
-                    found, far = index.value.nearest(extended(np.stack(part["vector"]), longest), most)
-                    wanted = far <= ratio * far[:, :1] + 1e-12
-                    yield part.assign(lists=[f[w] for f, w in zip(found, wanted)])
+    def placed(frames, found_for):
+        """Each vector with the lists that ``found_for`` picks for it, nearest first."""
+        for frame in frames:
+            for part in (frame.iloc[i : i + 512] for i in range(0, len(frame), 512)):
+                yield part.assign(lists=found_for(np.stack(part["vector"])))
 
-        return lambda frame: frame.mapInPandas(place, "vec_id long, vector array<double>, lists array<int>").select(
-            "vec_id", "vector", F.explode("lists").alias("list")
-        )
+    def homes(points: np.ndarray) -> list[np.ndarray]:
+        found, far = index.value.nearest(extended(points, longest), COPIES)
+        return [f[w] for f, w in zip(found, far <= BORDER * far[:, :1] + 1e-12)]
 
-    posted = materialize(placing(BORDER, COPIES)(rows))
-    blocks = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    asked = placing(REACH, PROBES)(usable(queries)).join(blocks, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "vector"
+    placing = "vec_id long, vector array<double>, lists array<int>"
+    posted = materialize(
+        rows.mapInPandas(lambda frames: placed(frames, homes), placing).select("vec_id", "vector", F.posexplode("lists").alias("place", "list"))
+    )
+    in_list = posted.groupBy("list").agg(F.count("*").alias("rows"), F.count_if(F.col("place") == 0).alias("own")).collect()
+    # Every vector is counted in its nearest list only, so sums over lists count none twice.
+    own = np.zeros(len(index.value.centre), np.int64)
+    own[[r["list"] for r in in_list]] = [r["own"] for r in in_list]
+
+    def searched(points: np.ndarray) -> list[np.ndarray]:
+        """The lists near each query that hold ``k`` vectors besides its own at least, if there are as many."""
+        goals = aimed(points, longest)
+        found, far = index.value.nearest(goals, PROBES)
+        before = np.cumsum(own[found], 1) - own[found]
+        wanted = (far <= REACH * far[:, :1] + 1e-12) | (before <= k)
+        lists = [f[w] for f, w in zip(found, wanted)]
+        for i in np.flatnonzero(own[found].sum(1) <= k):
+            every = np.argsort(distances(goals[i : i + 1], index.value.centre)[0], kind="stable")
+            enough = np.searchsorted(np.cumsum(own[every]), k, side="right") + 1
+            lists[i] = np.union1d(lists[i], every[:enough])
+        return lists
+
+    asked = materialize(
+        usable(queries).mapInPandas(lambda frames: placed(frames, searched), placing).select("vec_id", "vector", F.explode("lists").alias("list"))
     )
-    stored = posted.join(blocks, "list").select("list", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector")
+    blocks_of = lambda frame, name: frame.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    blocks = blocks_of(posted, "blocks").join(blocks_of(asked, "query_blocks"), "list")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    one = lambda count: F.pmod(F.xxhash64("vec_id"), count)
+    asked = asked.join(blocks, "list").select("list", one("query_blocks").alias("query_block"), every("blocks").alias("block"), "vec_id", "vector")
+    stored = posted.join(blocks, "list").select("list", every("query_blocks").alias("query_block"), one("blocks").alias("block"), "vec_id", "vector")
 
     def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or stored.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        q, x = np.stack(asked["vector"]), np.stack(stored["vector"])
-        ids, stored_ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
-        near = q @ x.T
-        near[ids[:, None] == stored_ids] = -np.inf
-        bound = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(q), -np.finfo(float).max)
-        a, b = np.nonzero(near >= (bound - 1e-9 * longest**2)[:, None])
-        # Summed the same way for every pair, so equal vectors have equal scores.
-        score = np.concatenate([(q[a[i : i + 65536]] * x[b[i : i + 65536]]).sum(1) for i in range(0, len(a), 65536)] or [np.zeros(0)])
-        kept = best_of(ids[a], stored_ids[b], score, k)
-        return pd.DataFrame({"query_id": ids[a[kept]], "vec_id": stored_ids[b[kept]], "score": score[kept]})
-
-    found = asked.groupBy("list", "block").cogroup(stored.groupBy("list", "block")).applyInPandas(search, "query_id long, vec_id long, score double")
+        x, stored_ids = np.stack(stored["vector"]), stored["vec_id"].to_numpy()
+        # Ties go to the smaller id, so more copies of a vector cannot be among the best.
+        first = first_copies(x, stored_ids, k + 1)
+        x, stored_ids = x[first], stored_ids[first]
+        parts = []
+        for part in (asked.iloc[i : i + TOGETHER] for i in range(0, len(asked), TOGETHER)):
+            q, ids = np.stack(part["vector"]), part["vec_id"].to_numpy()
+            near = q @ x.T
+            near[ids[:, None] == stored_ids] = -np.inf
+            least = -np.finfo(float).max
+            bound = np.maximum(np.partition(near, -k, axis=1)[:, -k], least) if near.shape[1] > k else np.full(len(q), least)
+            a, b = np.nonzero(near >= np.maximum(bound - 1e-9 * longest**2, least)[:, None])
+            # Summed the same way for every pair, so equal vectors have equal scores.
+            score = np.concatenate([(q[a[i : i + 65536]] * x[b[i : i + 65536]]).sum(1) for i in range(0, len(a), 65536)] or [np.zeros(0)])
+            kept = best_of(a, stored_ids[b], score, k)
+            parts.append(pd.DataFrame({"query_id": ids[a[kept]], "vec_id": stored_ids[b[kept]], "score": score[kept]}))
+        return pd.concat(parts)
+
+    block = ("list", "query_block", "block")
+    found = asked.groupBy(*block).cogroup(stored.groupBy(*block)).applyInPandas(search, "query_id long, vec_id long, score double")
     # The k best of each query; a vector found in several lists counts once.
     best = found.distinct().groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("rank", "b")).select(
