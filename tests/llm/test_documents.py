@@ -96,6 +96,13 @@ def test_mix_meets_targets(docs):
     assert mixing.mixed(docs).count() == sum(r["times"] for r in rows)
 
 
+def test_mix_draws_short_documents_beside_a_long_one(spark):
+    sizes = spark.createDataFrame([(i, "a", 20_000 if i == 0 else 300) for i in range(31)], "doc_id long, source string, size long")
+    for seed in range(4):
+        rows = mixing.repetitions(sizes, share_of_all=0.3, seed=seed).collect()
+        assert sum(r["times"] * r["size"] for r in rows) == 8_700
+
+
 def test_pieces_equal_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 

@@ -9,8 +9,9 @@ running sum over the sources gives the share per weight of all the rest.
 A document is then repeated a whole number of times, and one fraction of the documents
 once more. Which ones is drawn by a seeded hash, so a rerun on the same rows gives the
 same mix. Documents are drawn within strata of bounded size, so a source that holds most
-of the rows is spread over many tasks. Each stratum stops at the word count it owes, and
-the document that best fits what is left closes the gap.
+of the rows is spread over many tasks. A stratum draws its long documents first, class by
+class of similar size. What a class leaves open, or takes too much, is made up for by the
+shorter ones, and the document that best fits what is left in the end closes the gap.
 """
 
 from __future__ import annotations
@@ -60,6 +61,45 @@ def cycled_weights(sources: DataFrame, cycle: tuple[int, ...] = CYCLE) -> DataFr
     return sources.withColumn("weight", F.get(F.array(*map(F.lit, cycle)), place % len(cycle)).cast("double"))
 
 
+def drawn_documents(placed: DataFrame, seed: int) -> DataFrame:
+    """Add ``_drawn`` to documents with ``source``, ``_stratum``, ``size``, ``_draw`` and ``_part``,
+    the part of the words to draw.
+
+    Each class of sizes has its part of the words to give. Whether the document that goes
+    beyond it is taken is decided by chance, in proportion to the part of it that is owed,
+    unless all shorter documents owe too little to make up for it.
+    """
+    by_class = ["source", "_stratum", "_class"]
+    classed = placed.withColumn("_class", F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(-1))
+    order = Window.partitionBy(*by_class).orderBy("_draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = classed.withColumn("_sum", F.sum("size").over(order))
+    classes = summed.groupBy(*by_class).agg(
+        (F.first("_part") * F.sum("size")).alias("owed"), F.collect_list(F.struct(F.col("_sum").alias("sum"), "size")).alias("docs")
+    )
+    chance = F.pmod(F.xxhash64(F.lit(seed + 2), *by_class), F.lit(1 << 30)) / (1 << 30)
+    strata = classes.groupBy("source", "_stratum").agg(
+        F.sort_array(F.collect_list(F.struct("_class", "owed", chance.alias("chance"), "docs")), asc=False).alias("classes"), F.sum("owed").alias("owed")
+    )
+
+    def draw(done: Column, now: Column) -> Column:
+        """Go on with the next shorter class: ``open`` is owed by the longer ones, ``later`` by the rest."""
+        owed, later = done["open"] + now["owed"], done["later"] - now["owed"]
+        fits = F.filter(now["docs"], lambda d: (d["sum"] - now["chance"] * d["size"] <= owed) & (d["sum"] <= owed + later))
+        taken = F.coalesce(F.array_max(fits)["sum"], F.lit(0).cast("long"))
+        return F.struct(
+            (owed - taken).alias("open"),
+            later.alias("later"),
+            F.concat(done["taken"], F.array(F.struct(now["_class"].alias("of"), taken.alias("upto")))).alias("taken"),
+        )
+
+    start = F.struct(F.lit(0.0).alias("open"), F.col("owed").alias("later"), F.array().cast("array<struct<of:bigint,upto:bigint>>").alias("taken"))
+    limits = strata.select(
+        F.col("source").alias("_of"), F.col("_stratum").alias("_in"), F.explode(F.aggregate("classes", start, draw, lambda done: done["taken"])).alias("_taken")
+    )
+    same = F.col("source").eqNullSafe(F.col("_of")) & (F.col("_stratum") == F.col("_in")) & (F.col("_class") == F.col("_taken.of"))
+    return summed.join(limits, same).select(*placed.columns, (F.col("_sum") <= F.col("_taken.upto")).alias("_drawn"))
+
+
 def repetitions(
     sizes: DataFrame, share_of_all: float = 1.5, max_epochs: float = 2.0, weigh=cycled_weights, seed: int = 17
 ) -> DataFrame:
@@ -84,10 +124,9 @@ def repetitions(
         )
     )
     stratum = Window.partitionBy("source", "_stratum")
-    drawn_so_far = F.sum("size").over(stratum.orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole = F.floor("_rate")
-    owed = (F.col("_rate") - whole) * F.sum("size").over(stratum)
-    filled = placed.select("*", whole.alias("_whole"), owed.alias("_owed"), (drawn_so_far <= owed).alias("_drawn"))
+    drawn_ones = drawn_documents(placed.withColumn("_part", F.col("_rate") - whole), seed)
+    filled = drawn_ones.select("*", whole.alias("_whole"), (F.col("_part") * F.sum("size").over(stratum)).alias("_owed"))
     # What the drawn documents leave open goes to the one that fits it best.
     left = filled.withColumn("_left", F.col("_owed") - F.coalesce(F.sum(F.when(F.col("_drawn"), F.col("size"))).over(stratum), F.lit(0)))
     misfit = F.abs(F.col("size") - F.col("_left"))
