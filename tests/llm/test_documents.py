@@ -86,6 +86,16 @@ def test_quality_measures_and_verdicts(docs):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_clean_text_in_other_scripts_has_enough_letters(spark):
+    r = random.Random(1)
+    hindi = "यह किताब बहुत अच्छी है और मैं इसे हर दिन शाम को अपने बच्चों के साथ पढ़ता हूँ क्योंकि कहानियाँ सुंदर हैं"
+    tamil = "இந்த புத்தகம் மிகவும் நன்றாக இருக்கிறது நான் தினமும் மாலையில் என் குழந்தைகளுடன் படிக்கிறேன்"
+    greek = "Αυτό το βιβλίο είναι πολύ καλό και το διαβάζω κάθε βράδυ μαζί με τα παιδιά μου στο σπίτι"
+    texts = [" ".join(r.sample(t.split(), len(t.split()))[i] for _ in range(9) for i in range(9)) for t in (hindi, tamil, greek)]
+    rows = quality.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), sample_rows=10).collect()
+    assert [r["rejected_by"] for r in rows] == [None] * 3
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.repetitions(mixing.measured_sizes(docs)).collect()
     assert len(rows) == docs.count() and all(0 <= r["times"] <= 2 for r in rows)

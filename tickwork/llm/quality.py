@@ -103,13 +103,15 @@ def standard_rules() -> list[Rule]:
     """Rules over the columns of :func:`measured`."""
     words = F.greatest("n_words", F.lit(1))
     letters = F.greatest(F.length(F.regexp_replace("text", r"[^\p{L}]+", "")), F.lit(1))
+    # Many scripts write vowels as marks on the letter before them.
+    written = F.greatest(F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]+", "")), F.lit(1))
     capitals = F.length(F.regexp_replace("text", r"[^\p{Lu}]+", ""))
     return [
         Rule("symbols", 10 * F.col("n_symbols") > words),
         Rule("word length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
         Rule("repeated lines", (F.col("n_dup_lines") >= 5) & (10 * F.col("n_dup_lines") > 3 * F.size(F.split("text", "\n")))),
         Rule("capitals", 2 * capitals > letters),
-        Rule("few letters", 10 * letters < 6 * F.col("word_chars")),
+        Rule("few letters", 10 * written < 6 * F.col("word_chars")),
     ]
 
 
