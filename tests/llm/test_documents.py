@@ -106,6 +106,11 @@ def test_mix_meets_targets(docs):
     assert mixing.mixed(docs).count() == sum(r["times"] for r in rows)
 
 
+def test_mix_keeps_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, f"text {i}", "a") for i in range(4)], "doc_id long, text string, source string")
+    assert sorted(r["text"] for r in mixing.mixed(docs, 1.0, 1.0).collect()) == [f"text {i}" for i in range(4)]
+
+
 def test_mix_draws_short_documents_beside_a_long_one(spark):
     sizes = spark.createDataFrame([(i, "a", 20_000 if i == 0 else 300) for i in range(31)], "doc_id long, source string, size long")
     for seed in range(4):

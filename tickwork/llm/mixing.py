@@ -150,8 +150,10 @@ def measured_sizes(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, share_of_all: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
     """The rows of the mix, with all columns of ``docs``: each as often as the mix takes it."""
-    taken = repetitions(measured_sizes(docs), share_of_all, max_epochs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
-    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row")).join(taken.hint("shuffle_hash"), F.col("_id") == F.col("doc_id"))
+    # Documents without an id are told apart by what they hold.
+    key = F.coalesce("doc_id", F.xxhash64("source", "text"))
+    taken = repetitions(measured_sizes(docs.withColumn("doc_id", key)), share_of_all, max_epochs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
+    rows = docs.select(key.alias("_id"), F.struct("*").alias("_row")).join(taken.hint("shuffle_hash"), F.col("_id") == F.col("doc_id"))
     return rows.select("_row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")
 
 
