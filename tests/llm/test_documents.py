@@ -124,6 +124,7 @@ def test_pieces_equal_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     model = SentencePieceProcessor(model_file=path)
     odd = ["  two  blanks ", "=" * 700, "x" * 300, "日本語 𐍈 ▁", "\x00\n\n\t.", "a-=-=-=-" * 40]
+    odd += [text for c in " -=_*#.x0\t\n" for n in (*range(1, 40), 255, 400) for text in (c * n, f"a{c * n}b{c * (n // 2)}")]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     texts = texts_of(rows)
     for r in pieces.with_pieces(rows, path).collect():

@@ -71,12 +71,12 @@ class Merger:
             (ids[t[:k]] * len(text) + ids[t[k:]], i) for t, i in ids.items() for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids
         )
         self.pair, self.piece = (np.array(x, np.int64) for x in zip(*joined))
-        # A piece is calm if nothing that can be joined to it comes before it in rank: all
+        # A piece is calm if all that can be joined to it comes after it in rank: all
         # places where it is the best pair can then be merged in one round.
         left, right = np.divmod(self.pair, len(text))
         self.calm = np.ones(len(text), bool)
         for part in (left, right):
-            self.calm[part[rank[self.piece] < rank[part]]] = False
+            self.calm[part[rank[self.piece] <= rank[part]]] = False
         self.byte_id = np.zeros(256, np.int32)
         for i, b in self.vocabulary.byte.items():
             self.byte_id[b] = i
