@@ -39,9 +39,15 @@ class Levels:
         return self.table[slot >> np.uint64(2)] >> (2 * (slot & np.uint64(3))).astype(np.uint8) & np.uint8(3)
 
 
-def count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: int = SLOT_BITS) -> Broadcast:
-    """Count the hashes that ``hashes_of`` finds in column ``text``; returns a broadcast :class:`Levels`."""
+def slots_for(hashes: int) -> int:
+    """The power of two that gives each of ``hashes`` four slots or more, as far as tables go."""
+    return min(SLOT_BITS + 1, max(16, (4 * hashes).bit_length()))
+
+
+def count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: int = SLOT_BITS, column: str = "text") -> Broadcast:
+    """Count the hashes that ``hashes_of`` finds in ``column``; returns a broadcast :class:`Levels`."""
     low = bits - RANGE_BITS
+    long_texts = texts.schema[column].dataType.typeName() == "string"
 
     def partial(batches):
         def rows(held):
@@ -52,8 +58,8 @@ def count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: i
             return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array(steps, pa.binary())], ["range", "steps"])
 
         held, size = [], 0
-        for batch in words.slices(batches):
-            held.append(hashes_of(batch.column("text")))
+        for batch in words.slices(batches) if long_texts else batches:
+            held.append(hashes_of(batch.column(column)))
             size += len(held[-1])
             if size >= HELD:
                 yield rows(held)
@@ -70,7 +76,7 @@ def count(texts: DataFrame, hashes_of: Callable[[pa.Array], np.ndarray], bits: i
         packed = level[:, 0] | level[:, 1] << 2 | level[:, 2] << 4 | level[:, 3] << 6
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([packed.tobytes()], pa.binary())], ["range", "levels"])
 
-    parts = texts.select("text").mapInArrow(partial, "range int, steps binary")
+    parts = texts.select(column).mapInArrow(partial, "range int, steps binary")
     table = np.zeros(1 << (bits - 2), np.uint8)
     for row in parts.groupBy("range").applyInArrow(total, "range int, levels binary").collect():
         table[row["range"] << (low - 2) : (row["range"] + 1) << (low - 2)] = np.frombuffer(row["levels"], np.uint8)
