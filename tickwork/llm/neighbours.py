@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwork.session import materialize, prepare
@@ -117,13 +117,15 @@ def first_copies(vectors: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
     return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < n]
 
 
+def comparable(vector: str) -> Column:
+    """Whether a vector is not null or zero, and without null or non-finite components."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return (F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles) of the rows that can be compared: not null or zero, and
-    without null or non-finite components."""
-    v = F.col("embedding").cast("array<double>")
-    return vectors.select("vec_id", v.alias("vector")).where(F.size("vector") > 0).where(
-        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    )
+    """``vec_id`` and ``vector`` (doubles) of the rows that are :func:`comparable`."""
+    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(comparable("vector"))
 
 
 def best_of(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
