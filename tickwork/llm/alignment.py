@@ -179,7 +179,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> Alignment:
     sent = spark.sparkContext.broadcast(Tokenizers(both.a, both.b))
 
     def tokenized(batches):
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, most=1 << 20):
             columns = sent.value.cut(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *columns.values()], ["row", "doc_id", *columns])
 

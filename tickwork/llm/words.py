@@ -91,13 +91,13 @@ def split(texts: pa.Array, fold: bool = False) -> Words:
     return Words(data, start, end, mix(sums * down[start]), np.searchsorted(start, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds at most SLICE_BYTES of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds at most ``most`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).cumsum()
         at = 0
         while at < batch.num_rows:
             done = sizes[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
+            stop = max(at + 1, int(np.searchsorted(sizes, done + most, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
