@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -15,7 +16,7 @@ from tickwork.plans import messages as batch_jobs
 from tickwork.plans import streams
 from tickwork.plans import ticks_sql
 from tickwork.sources.tables import read_table_stream
-from tickwork.streaming.aggregator import TickAggregator
+from tickwork.streaming.aggregator import FOUND, TickAggregator
 from tickwork.streaming.sinks import pubsub_publisher
 
 
@@ -64,8 +65,9 @@ def test_restart_from_checkpoint_gives_same_rows(spark, tmp_path):
         os.link(p, os.path.join(src, os.path.basename(p)))
     first = TickAggregator(spark, root, "changelog")
     first.start(_stream(spark, src)).awaitTermination()
-    # A crashed attempt: rows written for the next epoch but never committed.
-    first.tables.write("changes", first.changes().limit(5), 99, "crashed")
+    # A crashed attempt: a file of rows that the sink never recorded.
+    stray = spark.read.schema(FOUND).parquet(f"{root}/found").where("kind = 'change'").limit(5).drop("kind").toPandas()
+    stray.to_parquet(f"{root}/found/kind=change/part-99999-crashed.snappy.parquet")
     for p in paths[2:]:
         os.link(p, os.path.join(src, os.path.basename(p)))
     again = TickAggregator(spark, root, "changelog")
@@ -138,7 +140,6 @@ def test_consumers(spark):
 
 def test_builtin_watermark_matches_update_mode_one_commit_per_batch(spark, tmp_path):
     from test_replay import FIXTURE, ORIGIN
-    import datetime as dt
 
     from tickwork.streaming.aggregator import watermark_updates
 
@@ -279,21 +280,35 @@ def test_upsert_epoch_can_run_again(spark, small_dir):
     assert before and sorted(map(str, job.table().collect())) == before
 
 
-def test_state_outlives_a_batch_without_ticks(spark):
-    from tickwork.session import run_dir
+def _one_file_per_batch(spark, folder, *batches):
+    """A stream of made-up ticks ``(symbol, time, price, batch_id)``, one micro-batch for each list."""
+    folder.mkdir()
+    for k, rows in enumerate(batches):
+        times = pa.array([None if t is None else dt.datetime.fromisoformat(f"2024-03-04T14:00:{t:06.3f}+00:00") for _, t, _, _ in rows], pa.timestamp("us", tz="UTC"))
+        symbols, prices, ids = ([r[i] for r in rows] for i in (0, 2, 3))
+        table = pa.table({"symbol": pa.array(symbols, pa.string()), "timestamp": times, "price": pa.array(prices, pa.float64()), "batch_id": pa.array(ids, pa.int64())})
+        pq.write_table(table, folder / f"part-{k:03d}.parquet")
+        os.utime(folder / f"part-{k:03d}.parquet", (time.time() - 1000 + k * 10,) * 2)
+    return _stream(spark, str(folder))
 
-    schema = "symbol string, timestamp timestamp, price double, batch_id long"
-    frame = lambda *rows: spark.createDataFrame([*rows], "symbol string, t string, price double, batch_id long").selectExpr(
-        "symbol", "cast(t as timestamp) as timestamp", "price", "batch_id"
-    )
-    job = TickAggregator(spark, run_dir(spark, "quiet_batch"))
-    job.process(frame(("A", "2024-03-04 14:00:00.1", 2.0, 1)), 0, whole=True)
-    job.process(spark.createDataFrame([], schema), 1, {"quarantine": spark.range(1)})
-    assert job.live_windows().count() == 1
-    job.process(frame(("A", "2024-03-04 14:00:00.2", 3.0, 2)), 2, whole=True)
+
+def test_state_outlives_a_batch_without_ticks(spark, tmp_path):
+    ticks = _one_file_per_batch(spark, tmp_path / "in", [("A", 0.1, 2.0, 1)], [], [(None, None, None, 2)], [("A", 0.2, 3.0, 3)])
+    job = TickAggregator(spark, str(tmp_path / "job"), open_commits=0)
+    job.start(ticks).awaitTermination()
     assert [(r["sum"], r["count"]) for r in job.live_windows().collect()] == [(5.0, 2)]
 
 
+def test_null_and_nan_prices_stay_apart(spark, tmp_path):
+    rows = [("n", 0.1, None, 1), ("x", 0.1, float("nan"), 1), ("x", 0.2, 1.0, 1), (None, 0.1, 4.0, 1), ("late", 0.3, None, 3), ("n", 20.0, 1.0, 2)]
+    job = TickAggregator(spark, str(tmp_path / "job"))
+    job.start(_one_file_per_batch(spark, tmp_path / "in", rows)).awaitTermination()
+    job.drain()
+    got = {(r["symbol"], str(r["sum"]), r["count"], r["batch_id"]) for r in job.changes().where("diff = 1").collect()}
+    assert got == {("n", "None", 1, 1), ("x", "nan", 2, 1), (None, "4.0", 1, 1), ("n", "1.0", 1, 2)}
+    assert [(r["symbol"], r["price"]) for r in job.late_ticks().collect()] == [("late", None)]
+
+
 def test_commits_may_span_micro_batches(spark, tmp_path):
     """Files cut at any row, in commit order, give the changelog of the whole table."""
     folder = data_dir("sf0.001")
@@ -315,14 +330,45 @@ def test_commits_may_span_micro_batches(spark, tmp_path):
 
 
 def test_ticks_without_commit_ids_are_one_commit_per_micro_batch(spark, tmp_path):
-    at = lambda *rows: spark.createDataFrame([*rows], "symbol string, t string, price double").selectExpr(
-        "symbol", "cast(t as timestamp) as timestamp", "price"
-    )
-    job = TickAggregator(spark, str(tmp_path / "job"))
-    job.process(at(("A", "2024-03-04 14:00:00.1", 2.0)), 0)
-    job.process(at(("A", "2024-03-04 14:00:00.2", 3.0)), 1)
-    got = [(r["batch_id"], r["diff"], r["sum"]) for r in job.changes().orderBy("batch_id", "diff").collect()]
-    assert got == [(0, 1, 2.0), (1, -1, 2.0), (1, 1, 5.0)]
+    ticks = _one_file_per_batch(spark, tmp_path / "in", [("A", 0.1, 2.0, 7), ("A", 0.15, 1.0, 8)], [("A", 0.2, 3.0, 5)]).drop("batch_id")
+    job = TickAggregator(spark, str(tmp_path / "job"), open_commits=0)
+    job.start(ticks).awaitTermination()
+    rows = job.changes().orderBy("batch_id", "diff").collect()
+    assert [(r["diff"], r["sum"]) for r in rows] == [(1, 3.0), (-1, 3.0), (1, 6.0)]
+    assert rows[0]["batch_id"] < rows[1]["batch_id"] == rows[2]["batch_id"]
+
+
+def test_live_topic_in_any_pieces_and_after_a_stop(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    log = spark.read.parquet(f"{folder}/tick_messages.parquet")
+    cycle = F.floor(F.unix_micros("appended_at") / 10_000)
+    ticks = batch_jobs.msg.valid_rows(batch_jobs.msg.decode_ticks(log.withColumn("batch_id", cycle), ["batch_id"]))
+    changes = batch_jobs.rp.replay_ticks(ticks).changelog
+    last = F.max_by(F.struct("sum", "count"), F.struct("batch_id", "diff")).alias("l")
+    want = changes.groupBy("symbol", "start", "end").agg(last, F.count("*").alias("updates"))
+    want = want.select("symbol", "start", "end", "l.sum", F.col("l.count").cast("double").alias("count"), "updates").toPandas()
+    ok, why = frames_match(streams.live_topic_to_lake(spark, folder).toPandas(), want)
+    assert ok, why
+
+    table = pq.read_table(f"{folder}/tick_messages.parquet").sort_by("appended_at").drop_columns(["batch_id"])
+    src, root = tmp_path / "topic", str(tmp_path / "job")
+    src.mkdir()
+    schema = log.drop("batch_id").schema
+    for k in range(4):
+        n = table.num_rows // 4 + 1
+        pq.write_table(table.slice(k * n, n), src / f"part-{k}.parquet")
+        os.utime(src / f"part-{k}.parquet", (time.time() - 1000 + k * 10,) * 2)
+        if k in (1, 3):  # a new job for the first half, and one that goes on from there
+            records = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(str(src))
+            job = streams.TopicToLake(records, root)
+            for query in job.start():
+                query.awaitTermination()
+    job.finish()
+    ok, why = frames_match(job.newest().toPandas(), want)
+    assert ok, why
+    bad = batch_jobs.tick_message_rejects(spark, folder).count()
+    assert spark.read.parquet(f"{root}/quarantine").count() == bad > 0
+    assert spark.read.parquet(f"{root}/aggregate_topic").count() == changes.count()
 
 
 def test_persistence_of_nothing_decodable_is_an_empty_table(spark, tmp_path):

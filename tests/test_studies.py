@@ -121,9 +121,11 @@ def test_published_changes_keep_their_order(spark, tmp_path):
     rows = [("a", T0 + dt.timedelta(milliseconds=100 * k), 1.0, k // 3) for k in range(60)]
     ticks = spark.createDataFrame(rows, "symbol string, timestamp timestamp, price double, batch_id bigint")
     topic = str(tmp_path / "topic")
-    agg = TickAggregator(spark, str(tmp_path / "job"), publish=folder_publisher(topic))
-    agg.process(ticks, 0)
+    ticks.write.parquet(str(tmp_path / "ticks"))
+    agg = TickAggregator(spark, str(tmp_path / "job"))
+    agg.start(spark.readStream.schema(ticks.schema).parquet(str(tmp_path / "ticks"))).awaitTermination()
     agg.drain()
+    agg.publish(folder_publisher(topic)).awaitTermination()
     sent = spark.read.parquet(topic)
     assert sent.select(agg.changes().columns).exceptAll(agg.changes()).isEmpty() and sent.count() == agg.changes().count()
     order = {}

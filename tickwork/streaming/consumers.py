@@ -169,7 +169,10 @@ class AggregatePersistence(_Consumer):
             dates = [r["date"] for r in fresh.select("date").distinct().collect()]
             try:
                 have = self.spark.read.parquet(self.lake)
-            except AnalysisException:
+            except AnalysisException as error:
+                # Nothing has been saved yet. Any other error must not look like that.
+                if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
                 have = None
             fresh_new = fresh
             if have is not None:
