@@ -12,7 +12,7 @@ from compare import data_dir, duckdb_frame, frames_match
 from tickwork.operators import latency as lt
 from tickwork.operators.histogram import auto_histogram, fixed_width_histogram
 from tickwork.operators.profile import describe
-from tickwork.operators.ranks import nearest_rank_quantiles
+from tickwork.operators.ranks import ACCURACY, nearest_rank_quantiles
 from tickwork.plans import latency as jobs
 from tickwork.plans import latency_sql
 
@@ -70,7 +70,7 @@ def test_exact_quantiles_match_sorting(spark):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.integers(-50, 50, 500).astype(float), [0.0] * 300, [float("nan")] * 3])
     df = spark.createDataFrame([(float(v),) for v in values], "v double").withColumn("g", F.lit(1))
-    got = nearest_rank_quantiles(df, ["g"], "v", qs=(0.0, 0.1, 0.25, 0.5, 0.9, 1.0), blocks=7).first()
+    got = nearest_rank_quantiles(df, ["g"], "v", qs=(0.0, 0.1, 0.25, 0.5, 0.9, 1.0)).first()
     ordered = sorted(values, key=lambda x: (math.isnan(x), x))
     n = len(ordered)
     for q, col in [(0.0, "q0"), (0.1, "q10"), (0.25, "q25"), (0.5, "q50"), (0.9, "q90"), (1.0, "q100")]:
@@ -147,11 +147,16 @@ def test_approx_quantiles_within_rank_tolerance(spark, small_dir):
         assert len(ranks) and np.min(np.abs(ranks - row.q * n)) <= 0.01 * n
 
 
-def test_exact_quantiles_keep_every_group_in_many_blocks(spark):
-    """Groups of very different sizes, cut into more blocks than there are large groups."""
-    rows = spark.range(60_000).selectExpr("cast(sqrt(id) * 1.2 as int) as g", "cast(id % 997 as double) as v")
-    got = {r["g"]: r["q50"] for r in nearest_rank_quantiles(rows, ["g"], "v", qs=(0.5,), blocks=40).collect()}
-    groups: dict[int, list[float]] = {}
-    for r in rows.collect():
-        groups.setdefault(r["g"], []).append(r["v"])
-    assert got == {g: sorted(v)[int((len(v) - 1) * 0.5 + 0.5)] for g, v in groups.items()}
+def test_exact_quantiles_of_uneven_groups_equal_sorting(spark):
+    """Over 200 groups from one value to very many, among them some that are mostly one value or NaN."""
+    group = "cast(ln(id + 1) * 25 as int)"
+    kinds = f"case {group} % 4 when 0 then id * 7919 % 10007 when 1 then least(id % 1000, 3) when 2 then if(id % 3 = 0, double('nan'), -id) else exp(id % 701 - 350) end"
+    rows = spark.range(390_000).selectExpr(f"{group} as g", f"cast({kinds} as double) as v")
+    qs = (0.0, 0.25, 0.5, 0.999, 1.0)
+    got = nearest_rank_quantiles(rows, ["g"], "v", qs=qs).toPandas().set_index("g")
+    groups = rows.toPandas().groupby("g")["v"]
+    assert len(got) == groups.ngroups > 200 and groups.size().max() > ACCURACY > 3 > groups.size().min()
+    for g, values in groups:
+        ordered = np.sort(values.to_numpy())
+        want = [ordered[math.floor((len(ordered) - 1) * q + 0.5)] for q in qs]
+        assert np.array_equal(got.loc[g].to_numpy(float), want, equal_nan=True)

@@ -7,7 +7,9 @@ import datetime as dt
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from tickwork.operators.ranks import value_ranks
+from pyspark.sql import functions as F
+
+from tickwork.operators.ranks import values_at_ranks
 from tickwork.operators.scans import next_at_or_after, prefix_scan
 
 SETTINGS = dict(
@@ -48,11 +50,11 @@ def test_next_at_or_after_matches_search(spark, lefts, rights):
         assert got[ts(x)] == (rights[min(later)] if later else None)
 
 
-def test_value_ranks_cover_every_rank(spark):
-    values = [3.0, 1.0, 3.0, 2.0, float("nan"), 3.0, -1.0]
-    df = spark.createDataFrame([("g", v) for v in values] + [("h", 5.0)], "g string, v double")
-    ranked = {(r.g, str(r.v)): (r.lo, r.hi, r.n) for r in value_ranks(df, ["g"], "v", blocks=3).collect()}
-    assert ranked[("g", "-1.0")] == (0, 1, 7)
-    assert ranked[("g", "3.0")] == (3, 6, 7)
-    assert ranked[("g", "nan")] == (6, 7, 7)
-    assert ranked[("h", "5.0")] == (0, 1, 1)
+def test_every_rank_is_found(spark):
+    nan, inf = float("nan"), float("inf")
+    groups = {1: [3.0, 1.0, 1.0, nan, 2.0, inf, -inf, nan], 2: [5.0] * 8, 3: [0.0, -1.0, 7.0, 7.0, 7.0, 8.0, inf, inf]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]], "g int, v double")
+    found = values_at_ranks(df, ["g"], "v", (0.5,), lambda n: [F.lit(k) for k in range(8)]).collect()
+    got = {(r.g, r.place): str(r.v) for r in found}
+    in_order = {g: sorted(values, key=lambda x: (x != x, x)) for g, values in groups.items()}
+    assert got == {(g, k): str(v) for g, values in in_order.items() for k, v in enumerate(values)} and len(found) == 24

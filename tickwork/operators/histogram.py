@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.operators.ranks import value_ranks, values_at
+from tickwork.operators.ranks import values_at_ranks
 from tickwork.session import materialize
 
 AUTO_SCHEMA = "bin int, lo double, hi double, count bigint"
@@ -31,22 +31,11 @@ def finite(values: DataFrame, value: str) -> DataFrame:
 
 def _linear_quartiles(values: DataFrame, n: int) -> tuple[float, float]:
     """Quartiles 1 and 3 interpolated linearly at ``(n - 1) q`` (NumPy's default)."""
-    spark = values.sparkSession
-    wanted = []
-    for q in (0.25, 0.75):
-        pos = (n - 1) * q
-        lo = math.floor(pos)
-        wanted += [(f"{q}_lo", lo), (f"{q}_hi", min(lo + 1, n - 1))]
-    targets = spark.createDataFrame([(0, t, r) for t, r in wanted], "g int, target string, rank bigint")
-    ranked = value_ranks(values.withColumn("g", F.lit(0)), ["g"], "v")
-    got = {r["target"]: r["v"] for r in values_at(ranked, ["g"], "v", targets).collect()}
-    out = []
-    for q in (0.25, 0.75):
-        pos = (n - 1) * q
-        frac = pos - math.floor(pos)
-        a, b = got[f"{q}_lo"], got[f"{q}_hi"]
-        out.append(a + (b - a) * frac)
-    return out[0], out[1]
+    places = [(n - 1) * q for q in (0.25, 0.75)]
+    ranks = [F.lit(r) for p in places for r in (math.floor(p), min(math.floor(p) + 1, n - 1))]
+    found = values_at_ranks(values.withColumn("g", F.lit(0)), ["g"], "v", (0.25, 0.75), lambda _: ranks)
+    at = {r["place"]: r["v"] for r in found.collect()}
+    return tuple(at[2 * i] + (at[2 * i + 1] - at[2 * i]) * (p - math.floor(p)) for i, p in enumerate(places))
 
 
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:

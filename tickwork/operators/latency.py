@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tickwork.functions.time import iso_utc, millis_between
 from tickwork.operators.ranks import nearest_rank_quantiles
+from tickwork.session import materialize
 from tickwork.schemas import LATENCY_RECORD
 
 # Updates delayed this long or more are the copies a cutoff purge emits.
@@ -143,7 +144,8 @@ def outlier_windows(recs: DataFrame, late_ms: float = LATE_MS, cutoff_ms: float
 
 def by_broker(recs: DataFrame, cutoff_ms: float = CUTOFF_MS) -> DataFrame:
     """Delay statistics per broker over kept, non-NaN delays, with exact quartiles."""
-    k = kept(recs, cutoff_ms).where(~F.isnan("delay")).select("broker", "delay")
+    # Written once: the statistics and quartiles read it three times, and parsing costs more.
+    k = materialize(kept(recs, cutoff_ms).where(~F.isnan("delay")).select("broker", "delay"))
     stats = k.groupBy("broker").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("delay").alias("mean"),

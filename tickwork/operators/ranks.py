@@ -1,112 +1,63 @@
-"""Exact order statistics without gathering a group into one task.
+"""Exact order statistics of large groups, sorting only few of their values.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer. Here the values are first reduced to ``(value, weight)`` pairs, then
-range-partitioned on ``(group, value)``: each range partition is a block of
-consecutive values scanned by its own task. A block table (one row per group and
-block) gives each block's starting rank, and a value covering ranks
-``[lo, hi)`` answers every target rank ``k`` with ``lo <= k < hi``.
-
-A value repeated many times costs one row, so a hot value does not unbalance the
-blocks. NaN sorts above every number, as in Spark's ordering.
+A sketch of each group (``percentile_approx``, whose error is bounded) gives for every wanted
+quantile two values between which it must lie. A second pass counts the values: one by one
+between such bounds, and all together elsewhere. So each group is reduced to a small share of
+its distinct values and a few totals, and the wanted ranks are read off these in order. A
+value repeated many times is one row. NaN sorts above every number, as in Spark's ordering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from tickwork.session import materialize
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def value_ranks(
-    values: DataFrame, groups: list[str], value: str, blocks: int | None = None, per_block: int = 2_000_000
-) -> DataFrame:
-    """``groups, value, lo, hi, n``: each distinct non-null value with the 0-based ranks
-    it covers in its group's sorted order and the group's value count ``n``.
-
-    Without ``blocks``, the distinct values are split into blocks of about
-    ``per_block`` values each, so a task's sort stays bounded as data grows.
-    """
-    # Distinct values with their weights, computed once: the range partitioner
-    # samples its input in a job of its own before the exchange runs.
-    present = values.where(F.col(value).isNotNull())
-    distinct = materialize(present.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_w")))
-    if blocks is None:
-        blocks = max(1, -(-distinct.count() // per_block))
-    weights = distinct.repartitionByRange(blocks, *groups, value).withColumn("_blk", F.spark_partition_id())
-    in_block = Window.partitionBy(*groups, "_blk")
-    running = in_block.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    # Written, so that both uses below see the same blocks: a range exchange run again may
-    # sample other bounds.
-    scanned = materialize(
-        weights.select(
-            *groups,
-            value,
-            "_blk",
-            "_w",
-            F.sum("_w").over(running).alias("_cum"),
-            F.sum("_w").over(in_block).alias("_bw"),
-        )
-    )
-    # One row per (group, block): the count before each block within its group.
-    per_block = scanned.groupBy(*groups, "_blk").agg(F.first("_bw").alias("_bw"))
-    before = Window.partitionBy(*groups).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
-    offsets = per_block.select(
-        *groups,
-        "_blk",
-        F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"),
-        F.sum("_bw").over(whole).alias("n"),
-    )
-    return scanned.join(offsets, [*groups, "_blk"]).select(
-        *groups,
-        value,
-        (F.col("_off") + F.col("_cum") - F.col("_w")).alias("lo"),
-        (F.col("_off") + F.col("_cum")).alias("hi"),
-        "n",
-    )
+#: A sketch is off by at most one in so many ranks; groups up to this size need none.
+ACCURACY = 10_000
+#: How far from a quantile its bounds are asked for: three times the error, and three ranks.
+MARGIN = 6 / ACCURACY
+#: Groups whose bounds are sent to every task; those of more groups are joined by Spark's choice.
+MOST_GROUPS = 1 << 14
 
 
-def values_at(ranked: DataFrame, groups: list[str], value: str, targets: DataFrame) -> DataFrame:
-    """Pick from :func:`value_ranks` output the value at each target rank.
+def values_at_ranks(values: DataFrame, groups: list[str], value: str, qs: tuple[float, ...], ranks: Callable[[Column], list[Column]]) -> DataFrame:
+    """The values at some 0-based ranks of each group's sorted non-null values.
 
-    ``targets`` has ``groups``, ``target`` (a label) and ``rank`` (0-based).
-    Returns ``groups, target, value``.
+    ``ranks`` gives the ranks for a group of ``n`` values, each at most two away from ``(n - 1) q`` for one
+    of ``qs``. Returns ``groups``, ``place`` (the position in ``ranks``) and ``value``, a double.
     """
-    return (
-        ranked.join(targets, groups)
-        .where((F.col("rank") >= F.col("lo")) & (F.col("rank") < F.col("hi")))
-        .select(*groups, "target", value)
+    present = values.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias(value))
+    v = F.nanvl(value, F.lit(float("inf")))
+    ends = [min(max(q + side * MARGIN, 0.0), 1.0) for q in qs for side in (-1, 1)]
+    bounds = present.groupBy(*groups).agg(F.count("*").alias("_n"), F.percentile_approx(v, ends, ACCURACY).alias("_ends"))
+    few = bounds.limit(MOST_GROUPS + 1).collect()
+    if len(few) <= MOST_GROUPS:
+        bounds = F.broadcast(values.sparkSession.createDataFrame(few, bounds.schema))
+
+    pairs = [(F.get("_ends", F.lit(i)), F.get("_ends", F.lit(i + 1))) for i in range(0, len(ends), 2)]
+    inside = F.col("_n") <= ACCURACY
+    for low, high in pairs:
+        inside = inside | ((v >= low) & (v <= high))
+    # Values outside all bounds are told apart only by the bounds below them.
+    below = sum(((v > F.get("_ends", F.lit(i))).cast("int") for i in range(len(ends))), F.lit(0))
+    counted = present.join(bounds, groups).groupBy(*groups, "_n", below.alias("_below"), F.when(inside, F.col(value)).alias(value)).agg(F.count("*").alias("_w"))
+    upto = Window.partitionBy(*groups).orderBy("_below", F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumn("_end", F.sum("_w").over(upto)).select(
+        *groups, value, "_w", "_end", F.posexplode(F.array(*(r.cast("bigint") for r in ranks(F.col("_n"))))).alias("place", "_rank")
     )
+    return placed.where((F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("_w"))).select(*groups, "place", value)
 
 
-def nearest_rank_quantiles(
-    values: DataFrame, groups: list[str], value: str, qs=(0.25, 0.5, 0.75), blocks: int | None = None
-) -> DataFrame:
+def nearest_rank_quantiles(values: DataFrame, groups: list[str], value: str, qs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Per group, the sorted non-null value at 0-based index ``floor((n - 1) * q + 0.5)``.
 
     Returns ``groups`` and one column ``q<percent>`` per quantile (``q25``, ...).
     So ``[1, 2, 3, 4]`` gives 2, 3, 3 for the quartiles.
     """
-    ranked = value_ranks(values, groups, value, blocks)
-    sizes = ranked.groupBy(*groups).agg(F.first("n").alias("n"))
-    targets = sizes.select(
-        *groups,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(_label(q)).alias("target"),
-                        F.floor((F.col("n") - 1) * F.lit(q) + F.lit(0.5)).cast("bigint").alias("rank"),
-                    )
-                    for q in qs
-                ]
-            )
-        ).alias("t"),
-    ).select(*groups, "t.target", "t.rank")
-    picked = values_at(ranked, groups, value, targets)
-    return picked.groupBy(*groups).pivot("target", [_label(q) for q in qs]).agg(F.first(value))
+    found = values_at_ranks(values, groups, value, qs, lambda n: [F.floor((n - 1) * F.lit(q) + F.lit(0.5)) for q in qs])
+    return found.groupBy(*groups).agg(*(F.max(F.when(F.col("place") == i, F.col(value))).alias(_label(q)) for i, q in enumerate(qs)))
 
 
 def _label(q: float) -> str:
