@@ -57,6 +57,17 @@ def test_repeated_passages(docs):
         assert r["text"] == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def test_repeated_rows_and_shared_ids_keep_one_copy(spark):
+    say = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    rows = [(1, say(1)), (1, say(1)), (2, say(1)), (3, say(3)), (3, say(1)), (3, say(4) + " " + say(3)), (None, say(4)), (None, say(5)), (None, None)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    left = [(r["doc_id"], r["n_removed"]) for r in got]
+    assert left.count((1, 0)) == 2 and (2, 30) in left and (None, 30) in left
+    kept = [w for r in got for w in r["text"].split()]
+    assert {w: kept.count(w) for w in say(1).split()} == dict.fromkeys(say(1).split(), 2)  # both rows of document 1
+    assert all(kept.count(w) == 1 for k in (3, 4, 5) for w in say(k).split())
+
+
 def test_near_duplicates(docs):
     sets = {}
     for i, t in texts_of(docs).items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "plain, text")] == ["", "", "", "plain, text"]
 
 
+def test_quotes_open_values_only_behind_an_equals_sign():
+    page = "<p title=it's>First paragraph</p><p>We don't stop here</p><p id='a>b'>The third one's last</p>"
+    assert main_text(page) == "First paragraph\nWe don't stop here\nThe third one's last"
+
+
+def test_broken_pages_take_linear_time():
+    begun = time.monotonic()
+    assert main_text("<a " * 350_000) == ("<a " * 350_000).strip()
+    assert main_text("<div>" * 100_000 + "text") == "text"
+    assert main_text("<header>x" * 30_000 + '<a b="' * 30_000 + "<b c='>'" * 30_000) == ""
+    assert time.monotonic() - begun < 15
+
+
 def test_scripts_end_at_their_own_end_tag():
     page = "<body><p>Before it, text.<script>for(i=0;i<n;i++){f('<!--')}</SCRIPT ><p>After it, more text.<style>a<b{}</style><p>The end, at last."
     assert main_text(page) == "Before it, text.\nAfter it, more text.\nThe end, at last."

@@ -13,6 +13,7 @@ page's text says nothing on that page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -24,7 +25,10 @@ from tickwork.llm import words
 from tickwork.session import prepare
 from tickwork.sources.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+#: A quote opens a value only right after "=". Without a ">" behind it a tag reaches to the page's end.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:[!?][^>]*+|(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+))(>|\Z)""", re.S)
+#: Levels that a paragraph's points are passed up.
+LEVELS = 50
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 #: Ends of the elements whose content is skipped; a "<" before them starts nothing.
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
@@ -59,6 +63,8 @@ class Element:
     tag: str
     parent: Element | None = None
     aside: bool = False
+    #: Whether it lies in an article.
+    within: bool = False
     marks: set[str] = field(default_factory=set)
     #: Text blocks and elements in page order.
     inside: list = field(default_factory=list)
@@ -73,12 +79,7 @@ class Element:
 def is_aside(tag: str, parent: Element) -> bool:
     if tag in ASIDE or parent.aside:
         return True
-    if tag == "header":
-        above = parent
-        while above and above.tag not in ("article", "main"):
-            above = above.parent
-        return above is None
-    return False
+    return tag == "header" and not parent.within
 
 
 def marks_of(tag: str, attributes: str) -> set[str]:
@@ -97,12 +98,19 @@ class Block:
     linked: int
     points: float
 
-    def marked(self) -> Element | None:
-        """The outermost element with a mark around the block."""
-        found, above = None, self.owner
-        while above:
-            found, above = above if above.marks else found, above.parent
-        return found
+
+def outermost_marked(texts: list[Block]) -> list[Element | None]:
+    """For each block, the outermost element with a mark around it."""
+    known: dict[Element | None, Element | None] = {None: None}
+    for text in texts:
+        path, above = [], text.owner
+        while above not in known:
+            path.append(above)
+            above = above.parent
+        found = known[above]
+        for element in reversed(path):
+            found = known[element] = found or (element if element.marks else None)
+    return [known[text.owner] for text in texts]
 
 
 def drop_marked(texts: list[Block]) -> list[Block]:
@@ -113,7 +121,7 @@ def drop_marked(texts: list[Block]) -> list[Block]:
     """
     worth = [t.points * (1 - t.linked / t.chars) for t in texts]
     while True:
-        around = [t.marked() for t in texts]
+        around = outermost_marked(texts)
         held = dict.fromkeys(sorted({mark for e in around if e for mark in e.marks}), 0.0)
         for e, points in zip(around, worth):
             for mark in e.marks if e else ():
@@ -136,8 +144,10 @@ def tree(html: str) -> Element:
     root = here = Element("html")
     held: list[str] = []
     texts: list[Block] = []
-    linked = links = 0
-    end = 0
+    elements: list[Element] = []
+    #: Open elements by tag, to look only for those that there are.
+    open_: Counter[str] = Counter()
+    linked = end = 0
 
     def close_block():
         nonlocal linked
@@ -152,10 +162,17 @@ def tree(html: str) -> Element:
                 texts.append(Block(owner, len(text), min(linked, len(text)), 1 + text.count(",") + min(len(text) / 100, 3)))
         linked = 0
 
+    def leave(element: Element):
+        nonlocal here
+        open_.subtract(e.tag for e in up_to(here, element))
+        here = element.parent
+
     while m := TAG.search(html, end):
+        if m[4] == "":  # no tag, as nothing closes it
+            break
         if m.start() > end:
             held.append(html[end : m.start()])
-            linked += (m.start() - end) * (links > 0)
+            linked += (m.start() - end) * (open_["a"] > 0)
         end = m.end()
         if not m[2]:
             continue
@@ -164,14 +181,13 @@ def tree(html: str) -> Element:
             held.append(" " if tag in ("br", "hr", "img") else "")
             continue
         if m[1]:
-            match = here
+            match = here if open_[tag] else None
             while match and match.tag != tag:
                 match = match.parent if match.tag not in SCOPES or tag in SCOPES else None
             if match and match.parent:
                 if tag not in INLINE:
                     close_block()
-                links -= sum(1 for e in up_to(here, match) if e.tag == "a")
-                here = match.parent
+                leave(match)
             continue
         if tag in RAW:
             if not m[3].endswith("/"):
@@ -185,35 +201,36 @@ def tree(html: str) -> Element:
             close_block()
             # A new block ends an open paragraph, a new item the one before it.
             closes = CLOSED_BY.get(tag, set()) | {"p"} | (HEADINGS if tag in HEADINGS else set())
-            match = here
+            match = here if any(open_[t] for t in closes) else root
             while match.parent and match.tag not in closes and match.tag not in SCOPES:
                 match = match.parent
             if match.tag in closes and match.parent:
-                links -= sum(1 for e in up_to(here, match) if e.tag == "a")
-                here = match.parent
-        links += tag == "a"
-        child = Element(tag, here, is_aside(tag, here), marks_of(tag, m[3]))
+                leave(match)
+        open_[tag] += 1
+        child = Element(tag, here, is_aside(tag, here), here.within or tag in ("article", "main"), marks_of(tag, m[3]))
         here.inside.append(child)
+        elements.append(child)
         here = child
     if end < len(html):
         held.append(html[end:])
     close_block()
     for text in drop_marked(texts):
         pass_up(text)
+    for element in reversed(elements):  # each comes after those around it
+        element.parent.chars += element.chars
+        element.parent.linked += element.linked
     return root
 
 
 def pass_up(text: Block) -> None:
-    """Add a block's size and points to the elements around it."""
-    size = above = text.owner
-    while size:
-        size.chars += text.chars
-        size.linked += text.linked
-        size = size.parent
+    """Add a block's size to its element, and its points to those around it."""
+    above = text.owner
+    above.chars += text.chars
+    above.linked += text.linked
     while above.tag in PARTS and above.parent:
         above = above.parent
     share = 1
-    while above:
+    while above and share <= LEVELS:
         above.points += text.points / share
         share, above = share + 1, above.parent
 

@@ -62,8 +62,8 @@ def anchor_occurrences(texts: pa.Array, window: int = WINDOW) -> np.ndarray:
 
 
 def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``start``: the words at which windows begin that also begin earlier,
-    in a document of smaller id or before in the same one."""
+    """``_doc``, ``_text`` and ``start``: the words at which windows begin that also begin earlier, in
+    a document before or at an earlier word of the same one. ``docs`` are :func:`told_apart`."""
     anchored = levels.count(docs, lambda texts: anchor_occurrences(texts, window))
 
     def passing(texts):
@@ -87,32 +87,44 @@ def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             again = table.value.of(runs) > 0
             at, runs = at[again], runs[again]
             text = found.text_of()[at]
-            doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
+            doc, kind = (batch.column(c).to_numpy()[text] for c in ("_doc", "_text"))
             start = at - found.first[text]
-            order = np.lexsort((start, doc, runs))
-            runs, doc, start = runs[order], doc[order], start[order]
-            known = np.zeros(len(runs), bool)
-            known[1:] = runs[1:] == runs[:-1]
-            runs[known] = words.mix(runs[known] + words.mix(doc[known].astype(np.uint64)) + start[known].astype(np.uint64))
+            order = np.lexsort((start, kind, doc, runs))
+            runs, doc, kind, start = runs[order], doc[order], kind[order], start[order]
+            first = np.searchsorted(runs, runs)
+            # A row that comes twice has the same windows, none of them later than the other's.
+            known = (doc != doc[first]) | (kind != kind[first]) | (start != start[first])
+            runs[known] = words.mix(runs[known] + words.mix((doc[known] ^ kind[known]).astype(np.uint64)) + start[known].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(runs.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(known)],
-                ["run", "doc_id", "start", "known"],
+                [pa.array(runs.view(np.int64)), pa.array(doc), pa.array(kind), pa.array(start.astype(np.int32)), pa.array(known)],
+                ["run", "_doc", "_text", "start", "known"],
             )
 
-    rows = docs.select("doc_id", "text").mapInArrow(suspected, "run long, doc_id long, start int, known boolean")
-    place = F.rank().over(Window.partitionBy("run").orderBy("doc_id", "start"))
-    return rows.withColumn("_place", place).where(F.col("known") | (F.col("_place") > 1)).select("doc_id", "start")
+    rows = docs.select("_doc", "_text", "text").mapInArrow(suspected, "run long, _doc long, _text long, start int, known boolean")
+    place = F.rank().over(Window.partitionBy("run").orderBy("_doc", "_text", "start"))
+    return rows.withColumn("_place", place).where(F.col("known") | (F.col("_place") > 1)).select("_doc", "_text", "start")
+
+
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_doc``, by which documents come one after the other (those without id last), and
+    ``_text``, which tells apart different texts of one id."""
+    last = F.lit(2**63 - 1)
+    return docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), last).alias("_doc"), F.xxhash64("text").alias("_text"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text``: the words left of each document, one space apart.
 
     A word goes if a window over it begins earlier too. Windows are judged on the texts as
-    they come in. ``docs`` needs an integer ``doc_id`` without repeats and ``text``; other
-    columns are ignored. Null, empty and short texts have no windows and keep all words.
+    they come in. ``docs`` needs an integer ``doc_id`` and ``text``; other columns are ignored.
+    Null, empty and short texts have no windows and keep all words. Documents without id come
+    last; several texts of one id come one after the other. Rows that repeat both id and text are
+    one document, and what is left of it is the same in each.
     """
-    starts = later_windows(docs, window).groupBy("doc_id").agg(F.collect_list("start").alias("_starts"))
-    texts = docs.select("doc_id", "text").join(starts.hint("shuffle_hash"), "doc_id", "left")
+    docs = told_apart(docs)
+    key = ["_doc", "_text"]
+    starts = later_windows(docs, window).groupBy(*key).agg(F.collect_set("start").alias("_starts"))
+    texts = docs.join(starts.hint("shuffle_hash"), key, "left").select("doc_id", "text", "_starts")
 
     def keep(batches):
         for batch in words.slices(batches):
