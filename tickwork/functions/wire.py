@@ -94,6 +94,15 @@ def _tick_columns(table: pa.Table) -> list[pa.Array]:
     ]
 
 
+def ticks_of(payload: bytes) -> tuple[list[tuple], str | None]:
+    """The ticks of one message, or why it is invalid."""
+    schema, batches, reason = read_stream(payload)
+    reason = reason or tick_schema_fault(schema)
+    if reason is not None:
+        return [], reason
+    return list(zip(*(c.to_pylist() for c in _tick_columns(pa.Table.from_batches(batches, schema=schema))))), None
+
+
 def _aggregate_columns(table: pa.Table) -> list[pa.Array]:
     return [
         table.column("symbol").combine_chunks().cast(pa.string()),

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwork.functions.time import MICROS_PER_SECOND, floor_micros, millis_between, shift
+from tickwork.functions.time import MICROS_PER_SECOND, millis_between, shift, window_start
+from tickwork.functions.tables import register
 from tickwork.operators import latency as lt
 from tickwork.operators import messages as msg
 from tickwork.operators import replay as rp
@@ -135,10 +136,11 @@ def tuning(
     ticks = materialize(ticks.where("timestamp IS NOT NULL").select("symbol", "timestamp", "price", "appended_at"))
 
     def of_interval(ms: int) -> DataFrame:
-        commit_start = floor_micros(F.unix_micros("appended_at"), ms * 1000)
-        deltas = materialize(rp.tick_deltas(ticks.withColumn("batch_id", commit_start)))
+        # Numbered one after the other, so that the clock is scanned in blocks of many commits.
+        commit = F.floor(F.unix_micros("appended_at") / (ms * 1000))
+        deltas = materialize(rp.tick_deltas(ticks.withColumn("batch_id", commit)))
         clocks = rp.commit_table(deltas, extra_commit=False).select("batch_id", "clock")
-        after_end = F.col("batch_id") + ms * 1000 - F.unix_micros("start") - rp.WINDOW_SECONDS * MICROS_PER_SECOND
+        after_end = (F.col("batch_id") + 1) * ms * 1000 - F.unix_micros("start") - rp.WINDOW_SECONDS * MICROS_PER_SECOND
         slow = (after_end > int(lt.LATE_MS * 1000)) & (after_end < int(lt.CUTOFF_MS * 1000))
 
         def figures(cutoff: int):
@@ -162,3 +164,48 @@ def aggregator_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Compare commit intervals and cutoffs of the aggregator on the recorded tick topic."""
     log = read_table(prepare(spark), folder, "tick_messages")
     return tuning(msg.valid_rows(msg.decode_ticks(log, ["appended_at"])))
+
+
+FEED_AUDIT_SQL = """
+WITH messages AS (
+  SELECT 'kafka' AS feed, appended_at AS at, value AS payload FROM {log}
+  UNION ALL
+  SELECT 'redis', received_at, data FROM {frames} WHERE kind = 'message'
+), read AS (
+  SELECT feed, date_trunc('MINUTE', at) AS minute,
+         count_if(t.reason IS NOT NULL) AS invalid,
+         count_if(t.reason IS NULL) AS ticks,
+         count_if(t.reason IS NULL AND (t.symbol IS NULL OR t.timestamp IS NULL OR t.price IS NULL)) AS incomplete,
+         count_if(t.timestamp < at - INTERVAL 10 SECONDS) AS late
+  FROM messages, LATERAL read_ticks(payload) t GROUP BY ALL
+), arrived AS (
+  SELECT feed, date_trunc('MINUTE', at) AS minute, count(*) AS messages, count_if(payload IS NULL) AS tombstones
+  FROM messages GROUP BY ALL
+)
+SELECT feed, minute, messages, tombstones, coalesce(invalid, 0) AS invalid, coalesce(ticks, 0) AS ticks,
+       coalesce(incomplete, 0) AS incomplete, coalesce(late, 0) AS late
+FROM arrived LEFT JOIN read USING (feed, minute)
+"""
+
+
+def feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw tick feeds minute by minute: messages, unusable ones, and the state of their ticks."""
+    register(spark)
+    tables = {name: read_table(spark, folder, table) for name, table in (("log", "tick_messages"), ("frames", "pubsub_frames"))}
+    return spark.sql(FEED_AUDIT_SQL, **tables)
+
+
+def retry_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose totals count messages that the producer sent again, with their true totals.
+
+    Records with the same bytes are one message. The true totals of every window are written as
+    the repaired table; they follow from the log alone, so another repair gives the same table.
+    """
+    log = read_table(prepare(spark), folder, "tick_messages").where("value IS NOT NULL")
+    sent = log.groupBy(F.sha2("value", 256).alias("digest")).agg(F.first("value").alias("value"), F.count("*").alias("times"))
+    ticks = msg.valid_rows(msg.decode_ticks(sent, ["times"])).where("timestamp IS NOT NULL")
+    totals = ticks.groupBy("symbol", window_start("timestamp", rp.WINDOW_SECONDS).alias("start")).agg(
+        F.sum(F.col("price") * F.col("times")).alias("counted_sum"), F.sum("times").alias("counted_count"), F.sum("price").alias("sum"), F.count("*").alias("count")
+    )
+    repaired = materialize(totals.select("symbol", "start", shift("start", rp.WINDOW_SECONDS).alias("end"), *totals.columns[2:]))
+    return repaired.where("count < counted_count")

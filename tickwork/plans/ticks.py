@@ -6,11 +6,12 @@ holds the tables (see :mod:`tickwork.sources.tables`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwork.functions.time import millis_between
+from tickwork.functions.time import millis_between, window_start
 from tickwork.operators import replay as rp
+from tickwork.operators.exact import exact_sums
 from tickwork.operators.windows import multi_duration_totals, window_totals
 from tickwork.session import materialize, prepare
 from tickwork.sources.tables import read_table
@@ -122,3 +123,17 @@ __all__ = [
     "live_window_counts",
     "changelog_latency",
 ]
+
+
+def price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's mean price per second and its move since the second it last traded in.
+
+    Means come from exact sums, so every run gives the same bits, as trading signals need.
+    """
+    ticks = read_table(prepare(spark), folder, "ticks").where("timestamp IS NOT NULL")
+    sums = exact_sums(ticks.select("symbol", window_start("timestamp").alias("start"), "price"), ["symbol", "start"], "price")
+    before = Window.partitionBy("symbol").orderBy("start")
+    seconds = sums.select("symbol", "start", (F.col("sum") / F.col("count")).alias("mean"))
+    seconds = seconds.select("*", F.lag("start").over(before).alias("_start"), F.lag("mean").over(before).alias("_mean"))
+    gap = F.unix_seconds("start") - F.unix_seconds("_start")
+    return seconds.select("symbol", "start", "mean", gap.alias("gap_s"), F.when(F.col("_mean") != 0, F.col("mean") / F.col("_mean")).alias("ratio"))

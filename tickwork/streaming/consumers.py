@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwork.functions.time import millis_between
 from tickwork.operators import messages as msg
-from tickwork.operators.latency import latency_records, ndjson_line
+from tickwork.operators.latency import CUTOFF_MS, latency_records, ndjson_line
 from tickwork.streaming.epochs import EpochTables
 
 DELIVERY_KEY = ["partition", "offset", "row_index"]
@@ -219,3 +220,32 @@ class LatencyConsumer(_Consumer):
         commits = self.tables.commits().select("epoch", "attempt")
         lines = self.spark.read.text(self.tables.path("log"))
         return lines.join(commits, ["epoch", "attempt"], "left_semi").select("value")
+
+
+class LatencyHistory(_Consumer):
+    """Delays of received updates over long periods, told from small stored summaries.
+
+    Each micro-batch adds a quantile sketch for every minute it has updates of. Longer periods
+    are told by merging the sketches of their minutes; no message is read again.
+    """
+
+    name = "latency_history"
+    #: Size of a sketch: ranks are off by less than 0.2 % of a period's updates.
+    SIZE = 2000
+
+    def apply(self, rows: DataFrame, epoch: int, attempt: str) -> int:
+        delay = millis_between("received_at", "end")
+        minutes = rows.select(F.date_trunc("minute", "end").alias("minute"), delay.alias("delay")).where(F.col("delay") < CUTOFF_MS)
+        summaries = minutes.groupBy("minute").agg(F.count("*").alias("n"), F.kll_sketch_agg_double("delay", F.lit(self.SIZE)).alias("sketch"))
+        self.tables.write("summaries", summaries, epoch, attempt)
+        return 0
+
+    def quantiles(self, periods_s: tuple[int, ...] = (60, 3600, 86_400), qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+        """``period_s, period_start, q, n, delay`` for each period with updates."""
+        stored = self.tables.committed("summaries").select("minute", "n", "sketch", F.explode(F.array(*(F.lit(p).cast("long") for p in periods_s))).alias("period_s"))
+        second = F.unix_seconds("minute")
+        merged = stored.groupBy("period_s", F.timestamp_seconds(second - F.pmod(second, F.col("period_s"))).alias("period_start")).agg(
+            F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", self.SIZE).alias("sketch")
+        )
+        each = F.inline(F.array(*(F.struct(F.lit(q).alias("q"), F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias("delay")) for q in qs)))
+        return merged.select("period_s", "period_start", "n", each).select("period_s", "period_start", "q", "n", "delay")
