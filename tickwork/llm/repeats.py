@@ -62,8 +62,9 @@ def anchor_occurrences(texts: pa.Array, window: int = WINDOW) -> np.ndarray:
 
 
 def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``_doc``, ``_text`` and ``start``: the words at which windows begin that also begin earlier, in
+    """``start``, with what tells documents apart: the words at which windows begin that also begin earlier, in
     a document before or at an earlier word of the same one. ``docs`` are :func:`told_apart`."""
+    key = key_of(docs)
     anchored = levels.count(docs, lambda texts: anchor_occurrences(texts, window))
 
     def passing(texts):
@@ -87,29 +88,34 @@ def later_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             again = table.value.of(runs) > 0
             at, runs = at[again], runs[again]
             text = found.text_of()[at]
-            doc, kind = (batch.column(c).to_numpy()[text] for c in ("_doc", "_text"))
+            doc, kind = (batch.column(c).to_numpy()[text] for c in (key[0], key[-1]))
             start = at - found.first[text]
             order = np.lexsort((start, kind, doc, runs))
             runs, doc, kind, start = runs[order], doc[order], kind[order], start[order]
             first = np.searchsorted(runs, runs)
             # A row that comes twice has the same windows, none of them later than the other's.
             known = (doc != doc[first]) | (kind != kind[first]) | (start != start[first])
-            runs[known] = words.mix(runs[known] + words.mix((doc[known] ^ kind[known]).astype(np.uint64)) + start[known].astype(np.uint64))
+            runs[known] = words.mix(runs[known] + words.mix((doc[known] + 3 * kind[known]).astype(np.uint64)) + start[known].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(runs.view(np.int64)), pa.array(doc), pa.array(kind), pa.array(start.astype(np.int32)), pa.array(known)],
-                ["run", "_doc", "_text", "start", "known"],
+                [pa.array(runs.view(np.int64)), *map(pa.array, (doc, kind)[: len(key)]), pa.array(start.astype(np.int32)), pa.array(known)],
+                ["run", *key, "start", "known"],
             )
 
-    rows = docs.select("_doc", "_text", "text").mapInArrow(suspected, "run long, _doc long, _text long, start int, known boolean")
-    place = F.rank().over(Window.partitionBy("run").orderBy("_doc", "_text", "start"))
-    return rows.withColumn("_place", place).where(F.col("known") | (F.col("_place") > 1)).select("_doc", "_text", "start")
+    rows = docs.select(*key, "text").mapInArrow(suspected, f"run long, {' long, '.join(key)} long, start int, known boolean")
+    place = F.rank().over(Window.partitionBy("run").orderBy(*key, "start"))
+    return rows.withColumn("_place", place).where(F.col("known") | (F.col("_place") > 1)).select(*key, "start")
 
 
 def told_apart(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_doc``, by which documents come one after the other (those without id last), and
-    ``_text``, which tells apart different texts of one id."""
-    last = F.lit(2**63 - 1)
-    return docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), last).alias("_doc"), F.xxhash64("text").alias("_text"))
+    if ids are repeated, ``_text``, which tells apart different texts of one id."""
+    told = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_doc"))
+    single = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return told if single else told.withColumn("_text", F.xxhash64("text"))
+
+
+def key_of(docs: DataFrame) -> list[str]:
+    return [c for c in ("_doc", "_text") if c in docs.columns]
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -122,7 +128,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     one document, and what is left of it is the same in each.
     """
     docs = told_apart(docs)
-    key = ["_doc", "_text"]
+    key = key_of(docs)
     starts = later_windows(docs, window).groupBy(*key).agg(F.collect_set("start").alias("_starts"))
     texts = docs.join(starts.hint("shuffle_hash"), key, "left").select("doc_id", "text", "_starts")
 
