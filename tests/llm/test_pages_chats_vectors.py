@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tickwork.llm import chat, neighbours
@@ -101,3 +102,22 @@ def test_neighbours_over_many_lists(spark, monkeypatch):
         hits += len(set(np.lexsort((np.arange(len(score)), -score))[:20]) & set(r["ids"]))
     assert len(found) == 200 and all(len(r["ids"]) == 20 for r in found)
     assert hits >= 0.9 * 20 * len(found)
+
+
+@pytest.mark.parametrize("kind", ["normal", "clusters"])
+def test_recall_over_a_thousand_lists(spark, monkeypatch, kind):
+    """So many lists that a fixed number of them would miss neighbours."""
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(24_000, 16))
+    if kind == "clusters":
+        vectors = vectors[random.integers(0, 300, len(vectors))] + 0.4 * vectors
+        vectors /= np.sqrt((vectors**2).sum(1, keepdims=True))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 100 = 7")).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    hits = 0
+    for r in found:
+        score = vectors @ vectors[r["query_id"]]
+        score[r["query_id"]] = -np.inf
+        hits += len(set(np.argsort(-score)[:20]) & set(r["ids"]))
+    assert len(found) == 240 and hits >= 0.93 * 20 * len(found), hits / 20 / len(found)

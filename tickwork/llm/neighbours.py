@@ -4,8 +4,10 @@ Centroids are fitted on a bounded sample and divide the vectors into posting lis
 vector near a border goes to several lists, so a query needs few of them. A query finds
 its centroids by walking a graph that links each centroid to its nearest ones, starting
 from a few, and searches only the lists whose centroid is not much farther than the
-nearest, but always enough lists to find as many neighbours as asked for. Lists are cut into blocks of bounded size, so a list that gets a large part of all
-vectors, like one of equal vectors, is spread over many tasks.
+nearest, but always enough lists to find as many neighbours as asked for. How much farther is
+measured: a few queries are answered exactly first, and the reach grows until the lists hold
+nearly all of their neighbours. Lists are cut into blocks of bounded size, so a list that gets
+a large part of all vectors, like one of equal vectors, is spread over many tasks.
 
 Vectors get one more component that makes them all equally long; the largest inner product
 is then the smallest distance, and lists can be told apart by distance.
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwork.session import materialize, prepare
@@ -29,8 +31,13 @@ SAMPLE = 20_000
 LIST_SIZE, MOST_LISTS = 500, 4096
 #: A vector goes to every list at most this many times as far as its nearest (squared), up to COPIES.
 BORDER, COPIES = 1.15, 4
-#: A query searches every list at most this many times as far as its nearest (squared), up to PROBES.
+#: A query searches every list at most this many times as far as its nearest (squared), up to PROBES;
+#: both are raised if that misses too many neighbours.
 REACH, PROBES = 1.6, 24
+#: Queries answered exactly to measure that, and the share of their neighbours that the lists must hold.
+TRIALS, RECALL = 100, 0.96
+#: Numbers held at once while centroids are compared with vectors.
+HELD = 1 << 24
 #: Vectors or queries in a block of a list, on average.
 BLOCK = 4096
 #: Queries compared with a block at once.
@@ -53,7 +60,7 @@ class Centroids:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, longest: float, rounds: int = 12, links: int = 16, seed: int = 5) -> Centroids:
-        """K-means that moves centres without vectors into the fullest lists."""
+        """K-means that moves centres without vectors, and those of the smallest lists, into the fullest ones."""
         random = np.random.default_rng(seed)
         points = extended(sample, longest)
         centre = points[random.choice(len(points), min(lists, len(points)), replace=False)]
@@ -63,17 +70,29 @@ class Centroids:
             total = np.zeros_like(centre)
             np.add.at(total, own, points)
             centre = total / np.maximum(count, 1)[:, None]
-            empty = np.flatnonzero(count == 0)
-            full = np.argsort(-count, kind="stable")[: len(empty)]
+            fullest = np.argsort(-count, kind="stable")
+            # A list of over twice the mean size is worth the centre of one below a quarter of it.
+            moved = max((count == 0).sum(), min((count > 2 * count.mean()).sum(), (count < count.mean() / 4).sum()))
+            empty, full = fullest[::-1][:moved], fullest[:moved]
             centre[empty] = centre[full] + random.normal(0, 1e-3, (len(empty), centre.shape[1]))
         near = np.argsort(distances(centre, centre), axis=1, kind="stable")[:, 1 : links + 1]
         return cls(centre, near, longest)
 
     def nearest(self, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``n`` centroids near each point, nearest first, with squared distances: a walk
-        over the graph that goes on from the best found until none is better."""
+        over the graph that goes on from the best found until none is better. Where the walk would
+        pass as many centroids as there are, all are compared."""
         n = min(n, len(self.centre))
         width = min(len(self.centre), max(2 * n, 32))
+        passed = width + width // 2 * self.near.shape[1]
+        rows = max(1, HELD // (passed * points.shape[1]))
+        if len(points) > rows:
+            parts = [self.nearest(points[i : i + rows], n) for i in range(0, len(points), rows)]
+            return np.concatenate([f for f, _ in parts]), np.concatenate([d for _, d in parts])
+        if passed >= len(self.centre):
+            far = distances(points, self.centre)
+            order = np.argsort(far, axis=1, kind="stable")[:, :n]
+            return order, np.take_along_axis(far, order, 1)
         entry = np.linspace(0, len(self.centre) - 1, width).astype(int)
         best = np.tile(entry, (len(points), 1))
         far = distances(points, self.centre[entry])
@@ -136,6 +155,42 @@ def best_of(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np
     return order[place < k]
 
 
+def exact_neighbours(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """``query`` (its position) and ``vec_id`` of the ``k`` best of all ``rows`` for a few queries."""
+
+    def best(frames):
+        kept = pd.DataFrame({"query": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+        for frame in frames:
+            for part in (frame.iloc[i : i + BLOCK] for i in range(0, len(frame), BLOCK)):
+                vec = part["vec_id"].to_numpy()
+                query, at = np.nonzero(ids[:, None] != vec)
+                score = (queries @ np.stack(part["vector"]).T)[query, at]
+                kept = pd.concat((kept, pd.DataFrame({"query": query, "vec_id": vec[at], "score": score})))
+                kept = kept.iloc[best_of(kept["query"].to_numpy(), kept["vec_id"].to_numpy(), kept["score"].to_numpy(), k)]
+        yield kept
+
+    found = rows.mapInPandas(best, "query long, vec_id long, score double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("_place", place).where(F.col("_place") <= k).select("query", "vec_id")
+
+
+def reach_for(index: Centroids, goals: np.ndarray, lists_of: dict[tuple[int, int], set[int]]) -> tuple[float, int]:
+    """How far to search, as REACH and PROBES, so that the lists hold RECALL of the true neighbours.
+
+    ``lists_of`` has the lists of each neighbour by query (position in ``goals``) and id.
+    """
+    probes = PROBES
+    while lists_of:
+        found, far = index.nearest(goals, probes)
+        ratio = [dict(zip(f.tolist(), (d / max(d[0], 1e-12)).tolist())) for f, d in zip(found, far)]
+        needed = sorted(min(ratio[q].get(x, np.inf) for x in lists) for (q, _), lists in lists_of.items())
+        needed = needed[int(np.ceil(RECALL * len(needed))) - 1]
+        if needed < np.inf:
+            return max(REACH, needed * (1 + 1e-9)), probes
+        probes *= 2
+    return REACH, probes
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product found for each row of ``queries``.
 
@@ -174,12 +229,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     own = np.zeros(len(index.value.centre), np.int64)
     own[[r["list"] for r in in_list]] = [r["own"] for r in in_list]
 
+    tried = usable(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).collect()
+    lists_of: dict[tuple[int, int], set[int]] = {}
+    if tried and len(own) > PROBES:
+        trial = np.array([r["vector"] for r in tried])
+        true = materialize(exact_neighbours(rows, np.array([r["vec_id"] for r in tried]), trial, k))
+        for r in posted.select("vec_id", "list").join(F.broadcast(true), "vec_id").distinct().collect():
+            lists_of.setdefault((r["query"], r["vec_id"]), set()).add(r["list"])
+    reach, probes = reach_for(index.value, aimed(trial, longest), lists_of) if lists_of else (REACH, PROBES)
+
     def searched(points: np.ndarray) -> list[np.ndarray]:
         """The lists near each query that hold ``k`` vectors besides its own at least, if there are as many."""
         goals = aimed(points, longest)
-        found, far = index.value.nearest(goals, PROBES)
+        found, far = index.value.nearest(goals, probes)
         before = np.cumsum(own[found], 1) - own[found]
-        wanted = (far <= REACH * far[:, :1] + 1e-12) | (before <= k)
+        wanted = (far <= reach * far[:, :1] + 1e-12) | (before <= k)
         lists = [f[w] for f, w in zip(found, wanted)]
         for i in np.flatnonzero(own[found].sum(1) <= k):
             every = np.argsort(distances(goals[i : i + 1], index.value.centre)[0], kind="stable")
