@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,6 +19,7 @@ from tickwork.plans import messages as batch_jobs
 from tickwork.plans import streams
 from tickwork.plans import ticks_sql
 from tickwork.sources.tables import read_table_stream
+from tickwork.streaming import aggregator
 from tickwork.streaming.aggregator import FOUND, TickAggregator
 from tickwork.streaming.sinks import pubsub_publisher
 
@@ -382,3 +386,27 @@ def test_persistence_of_nothing_decodable_is_an_empty_table(spark, tmp_path):
     job = AggregatePersistence(spark, str(tmp_path / "job"))
     job._run(msg.decode_aggregates(bad, KEEP), 0)
     assert job.table().isEmpty() and job.quarantine().count() == 1
+
+
+def _ticks_of_a_bucket(n, per=10_000):
+    """Made-up ticks of 4,000 symbols and no symbol, up to 15 s late, in frames with their commits."""
+    rng = np.random.default_rng(5)
+    for _ in range(n // per):
+        ids = np.sort(rng.integers(0, 40_000, per))
+        micros = 10**15 + ids * 90_000 - rng.integers(0, 15_000_000, per)
+        symbols = [f"S{k}" if k else None for k in rng.integers(0, 4001, per)]
+        yield pd.DataFrame({"symbol": symbols, "micros": micros, "price": rng.integers(0, 999, per) / 4, "priced": True, "batch_id": ids, "commits": None})
+        latest = pd.Series(micros).groupby(ids).max()
+        packed = np.stack([latest.index.to_numpy(np.int64), latest.to_numpy()]).tobytes()
+        yield pd.DataFrame({"symbol": [None], "micros": 0, "price": 0.0, "priced": False, "batch_id": 0, "commits": [packed]})
+
+
+def test_a_bucket_takes_a_large_backlog_in_little_memory():
+    ticks, found = 400_000, 0
+    tracemalloc.start()
+    try:
+        for frame in aggregator.Rules(1_000_000, 10_000_000, 1, lagged=True).apply(aggregator.Bucket(), _ticks_of_a_bucket(ticks)):
+            found += len(frame)
+        assert found > ticks // 2 and tracemalloc.get_traced_memory()[1] < 250 * ticks
+    finally:
+        tracemalloc.stop()
