@@ -410,3 +410,11 @@ def test_a_bucket_takes_a_large_backlog_in_little_memory():
         assert found > ticks // 2 and tracemalloc.get_traced_memory()[1] < 250 * ticks
     finally:
         tracemalloc.stop()
+
+
+def test_each_bucket_hears_once_from_a_task_of_its_commits():
+    frame = pd.DataFrame({"symbol": "A", "micros": [5, 7, 6], "price": 1.0, "priced": True, "batch_id": [1, 1, 2], "bucket": 0, "timed": [True, True, False]})
+    sent = pd.concat(aggregator._with_commits(iter([frame, frame.assign(micros=9), frame]), 4))
+    marks = sent[sent["commits"].notna()]
+    assert sorted(marks["bucket"]) == [0, 1, 2, 3] and len(sent) == 6 + 4
+    assert {tuple(np.frombuffer(c, np.int64)) for c in marks["commits"]} == {(1, 2, 9, aggregator.NEVER)}
