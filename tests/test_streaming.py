@@ -418,3 +418,17 @@ def test_each_bucket_hears_once_from_a_task_of_its_commits():
     marks = sent[sent["commits"].notna()]
     assert sorted(marks["bucket"]) == [0, 1, 2, 3] and len(sent) == 6 + 4
     assert {tuple(np.frombuffer(c, np.int64)) for c in marks["commits"]} == {(1, 2, 9, aggregator.NEVER)}
+
+
+def test_live_windows_do_not_depend_on_the_pieces_of_a_backlog(monkeypatch):
+    def replayed(piece):
+        monkeypatch.setattr(aggregator, "PIECE", piece)
+        kept, found = aggregator.Bucket(), []
+        frames = list(_ticks_of_a_bucket(40_000))
+        for part in (frames[:4], frames[4:]):  # the second part also brings ticks of commits already applied
+            found += aggregator.Rules(1_000_000, 10_000_000, 5000, lagged=False).apply(kept, iter(part))
+        assert max(map(len, found)) <= 3 * piece + len(kept.windows)
+        return [sorted(map(repr, pd.concat(f).astype(object).where(lambda d: d.notna(), None).itertuples(index=False, name=None))) for f in (found, [kept.windows])]
+
+    whole = replayed(10**6)
+    assert whole[1] and replayed(3000) == whole
