@@ -432,3 +432,14 @@ def test_live_windows_do_not_depend_on_the_pieces_of_a_backlog(monkeypatch):
 
     whole = replayed(10**6)
     assert whole[1] and replayed(3000) == whole
+
+
+def test_state_is_spread_over_as_many_tasks_as_other_shuffles(spark, tmp_path):
+    wanted = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        query = TickAggregator(spark, str(tmp_path / "job")).start(_one_file_per_batch(spark, tmp_path / "in", [("A", 0.1, 2.0, 1)]))
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 20
