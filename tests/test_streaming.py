@@ -443,3 +443,15 @@ def test_state_is_spread_over_as_many_tasks_as_other_shuffles(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", wanted)
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 20
+
+
+def test_newest_totals_of_a_lake_table_need_no_sort(spark, tmp_path):
+    changes = [("A", 2.0, 1, 1, 1), ("A", 2.0, 1, 3, -1), ("A", None, 2, 3, 1), ("B", 4.0, 1, 2, 1), ("B", 4.0, 1, 9, -1), (None, 1.0, 1, 1, 1)]
+    lake = spark.createDataFrame(changes, "symbol string, sum double, count long, batch_id long, diff int")
+    hour = F.timestamp_seconds(F.lit(3600))
+    lake.select("*", hour.alias("start"), hour.alias("end")).write.parquet(str(tmp_path / "lake"))
+    (tmp_path / "topic").mkdir()
+    records = read_table_stream(spark, str(tmp_path / "topic"), "tick_messages")
+    newest = streams.TopicToLake(records, str(tmp_path / "job"), lake=str(tmp_path / "lake")).newest()
+    assert {(r["symbol"], r["sum"], r["count"], r["updates"]) for r in newest.collect()} == {("A", None, 2.0, 3), ("B", 4.0, 1.0, 2), (None, 1.0, 1.0, 1)}
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
