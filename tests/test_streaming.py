@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 import tracemalloc
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -434,6 +435,41 @@ def test_live_windows_do_not_depend_on_the_pieces_of_a_backlog(monkeypatch):
     assert whole[1] and replayed(3000) == whole
 
 
+def _told(ids, latest):
+    """A frame that tells a bucket of commits and brings no ticks."""
+    packed = np.stack([ids, latest]).astype(np.int64).tobytes()
+    return pd.DataFrame({"symbol": [None], "micros": 0, "price": 0.0, "priced": False, "batch_id": 0, "commits": [packed]})
+
+
+def test_a_bucket_hears_of_many_commits_in_little_memory():
+    """Made-up commits, told of by eight tasks that each read two stretches far apart."""
+    commits = 2_000_000
+    stretches = np.arange(commits).reshape(16, -1)
+    kept, first = aggregator.Bucket(), next(_ticks_of_a_bucket(10_000))
+    tracemalloc.start()
+    try:
+        told = (_told(ids := np.r_[stretches[k], stretches[k + 8]], 10**15 + ids * 90_000) for k in range(8))
+        found = sum(map(len, aggregator.Rules(1_000_000, 10_000_000, 1, lagged=False).apply(kept, chain([first], told))))
+        assert found > 10_000 and kept.last == commits - 2 and tracemalloc.get_traced_memory()[1] < 50 * commits
+    finally:
+        tracemalloc.stop()
+
+
+def test_live_windows_do_not_depend_on_the_commits_applied_at_a_time(monkeypatch):
+    def replayed(commits, lagged):
+        monkeypatch.setattr(aggregator, "COMMITS", commits)
+        kept, found = aggregator.Bucket(), []
+        frames = list(_ticks_of_a_bucket(40_000))
+        for part in (frames[:4], frames[4:], [_told([aggregator.END], [aggregator.NEVER])]):
+            found += aggregator.Rules(1_000_000, 10_000_000, 5000, lagged).apply(kept, iter(part))
+        assert not len(kept.ticks) and not kept.commits.size
+        return sorted(map(repr, pd.concat(found).astype(object).where(lambda d: d.notna(), None).itertuples(index=False, name=None))), kept.last, kept.clock
+
+    for lagged in (False, True):
+        whole = replayed(10**6, lagged)
+        assert whole[0] and replayed(1500, lagged) == replayed(4000, lagged) == whole
+
+
 def test_state_is_spread_over_as_many_tasks_as_other_shuffles(spark, tmp_path):
     wanted = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "20")
